@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
@@ -16,7 +16,14 @@ def canonical_text(symbol: str | None) -> str | None:
     return unicodedata.normalize("NFC", symbol.strip()).upper()
 
 
-@pandas_udf(StringType())
-def canonical_symbol(symbols: pd.Series) -> pd.Series:
-    """Vectorised ``canonical_text``; Spark SQL has no Unicode normalisation."""
-    return symbols.map(canonical_text, na_action="ignore")
+def canonical_symbol(symbol: Column) -> Column:
+    """Vectorised ``canonical_text`` (Spark SQL has no Unicode normalisation).
+
+    The UDF body is a local function so that it ships to Python workers by
+    value and needs no installed package there.
+    """
+    def canonical(symbols):
+        import unicodedata as ud
+        return symbols.map(lambda s: ud.normalize("NFC", s.strip()).upper(), na_action="ignore")
+
+    return pandas_udf(canonical, StringType())(symbol)

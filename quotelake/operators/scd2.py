@@ -71,13 +71,15 @@ def apply(history: DataFrame, updates: DataFrame, at: Column) -> DataFrame:
     return kept.unionByName(inserts).select(*HISTORY_COLUMNS)
 
 
-def chain(versions: DataFrame, key: str = KEY, start: str = "valid_from") -> DataFrame:
+def chain(versions: DataFrame, key: str = KEY, start: str = "valid_from",
+          order: str | None = None) -> DataFrame:
     """History rows from versions: each version of a non-NULL key ends where the next starts.
 
+    Versions of a key follow each other in ``order`` (``start`` by default).
     The window is per key over its versions, one per run, so its size is
     bounded by the number of runs rather than by the data.
     """
-    following = Window.partitionBy(key).orderBy(start)
+    following = Window.partitionBy(key).orderBy(order or start)
     valid_to = F.when(F.col(key).isNotNull(), F.lead(start).over(following))
     return (versions.withColumn("valid_to", valid_to)
             .withColumn("is_current", F.col("valid_to").isNull())

@@ -42,6 +42,14 @@ LANDED_SCHEMA = StructType([
     StructField("year_month", StringType()),
 ])
 
+# Parsed quotes as stored: the message's position and time, then the eight fields.
+PARSED_SCHEMA = StructType(
+    [StructField("partition", IntegerType()), StructField("offset", LongType()),
+     StructField("timestamp", TimestampType()),
+     StructField("symbol", StringType()), StructField("trade_date", DateType())]
+    + [StructField(c, StringType()) for c in ["open", "high", "low", "close", "adj_close",
+                                              "volume"]])
+
 QUOTE_SCHEMA = StructType(
     [StructField("symbol", StringType()), StructField("trade_date", DateType())]
     + [StructField(c, StringType()) for c in PRICE_COLUMNS])
