@@ -41,3 +41,8 @@ def quote_fields(line: Column | str) -> list[Column]:
         field = parsed.getField(f"f{i}")
         cols.append((strict_date(field) if name == "trade_date" else field).alias(name))
     return cols
+
+
+def is_data_line(line_no: Column | str = "line_no", line: Column | str = "line") -> Column:
+    """Lines after the header that are not empty."""
+    return (_col(line_no) > 1) & (_col(line) != "")

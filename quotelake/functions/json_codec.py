@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,13 +37,38 @@ def decode_quote(value: Column | str) -> Column:
                        QUOTE_JSON_DDL)
 
 
+# Spark renders a bare JSON number of 1e7 or more (or below 1e-3) in E notation.
+_E_NOTATION = r"^-?[0-9]+([.][0-9]+)?E-?[0-9]+$"
+
+
+def _plain_number(field: Column, raw: Column, wire: str) -> Column:
+    """Shortest plain decimal text for a member sent as a bare number in E notation.
+
+    Only texts in E notation whose member is unquoted in the raw JSON are
+    rewritten, so the rare branch costs nothing on ordinary rows.
+    """
+    bare = raw.rlike('"' + re.escape(wire) + r'"[ ]*:[ ]*-?[0-9]')
+    plain = F.regexp_replace(F.regexp_replace(
+        field.try_cast("decimal(38,18)").cast("string"), "0+$", ""), "[.]$", "")
+    return F.when(field.rlike(_E_NOTATION) & bare, F.coalesce(plain, field)).otherwise(field)
+
+
 def quote_columns(value: Column | str) -> list[Column]:
-    """The eight parsed quote columns of a message body, under their snake_case names."""
-    parsed = decode_quote(value)
+    """The eight parsed quote columns of a message body, under their snake_case names.
+
+    Text members keep their spaces, case and Unicode form; a member sent as a
+    bare JSON number gives its shortest decimal text.
+    """
+    raw = (F.col(value) if isinstance(value, str) else value).cast("string")
+    parsed = decode_quote(raw)
     cols = []
     for wire, name in zip(WIRE_FIELDS, QUOTE_COLUMNS):
         field = parsed.getField(wire)
-        cols.append((lenient_date(field) if name == "trade_date" else field).alias(name))
+        if name == "trade_date":
+            field = lenient_date(field)
+        else:
+            field = _plain_number(field, raw, wire)
+        cols.append(field.alias(name))
     return cols
 
 

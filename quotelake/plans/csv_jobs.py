@@ -6,10 +6,10 @@ bind by position to the fixed eight-field quote schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.csv_lines import field_count, quote_fields, strict_date
+from quotelake.functions.csv_lines import field_count, is_data_line, quote_fields, strict_date
 from quotelake.operators import enrich as E
 from quotelake.plans.tables import read_table, sql_number
 from quotelake.schemas import CSV_HEADER, QUOTE_COLUMNS
@@ -21,13 +21,6 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "quote_csv_lines")
 
 
-def is_data_line(line_no: Column | str = "line_no", line: Column | str = "line") -> Column:
-    """Lines after the header that are not empty."""
-    n = F.col(line_no) if isinstance(line_no, str) else line_no
-    text = F.col(line) if isinstance(line, str) else line
-    return (n > 1) & (text != "")
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed quote rows of the data lines, keeping file_name and line_no."""
     return lines.where(is_data_line()).select("file_name", "line_no", *quote_fields("line"))
