@@ -79,8 +79,12 @@ def _ddl(schema: StructType) -> str:
 
 
 def ensure_table(spark: SparkSession, cfg: PipelineConfig, name: str) -> None:
-    """Register a typed catalog table over the table's folder unless it exists."""
+    """Create an empty typed table unless it exists, and register it in the catalog."""
     layer, schema, partition = TABLES[name]
+    writer = spark.createDataFrame([], schema).write.mode("ignore").format(cfg.table_format)
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.save(cfg.table_path(name))
     parts = f" PARTITIONED BY (`{partition}`)" if partition else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {cfg.qualified(name)} ({_ddl(schema)}) "
               f"USING {cfg.table_format}{parts} LOCATION '{cfg.table_path(name)}'")
