@@ -26,3 +26,14 @@ def read_csv_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
     return (files.select(relative.alias("file_name"),
                          F.posexplode(F.split(body, "\r?\n", -1)).alias("__pos", "line"))
             .select("file_name", (F.col("__pos") + 1).cast("int").alias("line_no"), "line"))
+
+
+def read_csv_stream(spark: SparkSession, folder: str, schema, date_format: str = "yyyy-MM-dd",
+                    ) -> DataFrame:
+    """New CSV files as rows of the fixed schema, header lines skipped.
+
+    This is the plain file stream for producers that need no line numbers;
+    fields bind by position and unparsable values become NULL.
+    """
+    return (spark.readStream.schema(schema).option("header", True)
+            .option("dateFormat", date_format).csv(folder))
