@@ -53,14 +53,15 @@ def _plain_number(field: Column, raw: Column, wire: str) -> Column:
     return F.when(field.rlike(_E_NOTATION) & bare, F.coalesce(plain, field)).otherwise(field)
 
 
-def quote_columns(value: Column | str) -> list[Column]:
-    """The eight parsed quote columns of a message body, under their snake_case names.
+def parsed_bodies(messages, *keep: str, value: str = "value"):
+    """``keep`` columns plus the body text (``__raw``) and its parsed struct (``__body``)."""
+    raw = F.col(value).cast("string")
+    return messages.select(*keep, raw.alias("__raw"), decode_quote(raw).alias("__body"))
 
-    Text members keep their spaces, case and Unicode form; a member sent as a
-    bare JSON number gives its shortest decimal text.
-    """
-    raw = (F.col(value) if isinstance(value, str) else value).cast("string")
-    parsed = decode_quote(raw)
+
+def quote_fields(raw: Column | str, parsed: Column | str) -> list[Column]:
+    """The eight quote columns from a body text and its parsed struct."""
+    raw, parsed = _col(raw), _col(parsed)
     cols = []
     for wire, name in zip(WIRE_FIELDS, QUOTE_COLUMNS):
         field = parsed.getField(wire)
@@ -72,6 +73,17 @@ def quote_columns(value: Column | str) -> list[Column]:
     return cols
 
 
+def quote_columns(value: Column | str) -> list[Column]:
+    """The eight parsed quote columns of a message body, under their snake_case names.
+
+    Text members keep their spaces, case and Unicode form; a member sent as a
+    bare JSON number gives its shortest decimal text.  Prefer
+    ``parsed_bodies`` + ``quote_fields`` in jobs, which parse each body once.
+    """
+    raw = _col(value).cast("string")
+    return quote_fields(raw, decode_quote(raw))
+
+
 def is_json_object(value: Column | str) -> Column:
     """True when the text is one JSON object (NULL, empty, arrays and bad text are not)."""
     return F.json_object_keys(_col(value).cast("string")).isNotNull()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.json_codec import is_json_object, member_names, quote_columns
+from quotelake.functions.json_codec import (is_json_object, member_names, parsed_bodies,
+                                           quote_fields)
 from quotelake.functions.prices import to_number
 from quotelake.functions.symbols import canonical_symbol
 from quotelake.functions.timeutil import utc_year_month
@@ -25,8 +26,13 @@ def decode_envelope(messages: DataFrame) -> DataFrame:
 
 
 def parse_quotes(messages: DataFrame, *keep: str) -> DataFrame:
-    """The eight quote columns of each message body, after the ``keep`` columns."""
-    return messages.select(*keep, *quote_columns("value"))
+    """The eight quote columns of each message body, after the ``keep`` columns.
+
+    The body is parsed in a projection of its own: the optimizer does not inline
+    an expensive expression that later columns use several times, so each
+    payload is parsed once.
+    """
+    return parsed_bodies(messages, *keep).select(*keep, *quote_fields("__raw", "__body"))
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -108,8 +114,9 @@ def symbol_variants(parsed: DataFrame) -> DataFrame:
 
 def quarantine_reasons(messages: DataFrame) -> DataFrame:
     """Each message with its first failed check (NULL when usable) and the quote columns."""
-    parsed = messages.select("partition", "offset", "timestamp",
-                             is_json_object("value").alias("__object"), *quote_columns("value"))
+    parsed = parsed_bodies(messages, "partition", "offset", "timestamp").select(
+        "partition", "offset", "timestamp", is_json_object("__raw").alias("__object"),
+        *quote_fields("__raw", "__body"))
     reason = (F.when(~F.col("__object"), F.lit("not_json"))
               .when(F.col("symbol").isNull() | (F.trim("symbol") == ""), F.lit("no_symbol"))
               .when(F.col("trade_date").isNull(), F.lit("bad_date"))

@@ -15,6 +15,7 @@ from quotelake.operators import enrich as E
 from quotelake.operators import messages as M
 from quotelake.operators import reports as R
 from quotelake.functions.json_codec import LENIENT_DATE_PATTERN
+from quotelake.session import shared_dir
 from quotelake.plans.tables import RUN_TIME, read_table, sql_number, sql_run_at
 
 # Tie-breaker among messages with equal trade dates: the latest delivery wins.
@@ -26,8 +27,16 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_batch_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole feed as one batch: each quote against its symbol's latest close."""
-    parsed = M.parse_quotes(_messages(spark, tables_dir), *DELIVERY_ORDER)
+    """The whole feed as one batch: each quote against its symbol's latest close.
+
+    Parsing JSON is the costly step and both the latest-row aggregate and the
+    join need the parsed rows, so the narrow parsed projection is checkpointed
+    to the shared folder once and read by both.
+    """
+    shared_dir(spark)
+    parsed = (M.parse_quotes(_messages(spark, tables_dir), *DELIVERY_ORDER)
+              .select(*DELIVERY_ORDER, "symbol", "trade_date", "close", "adj_close")
+              .where(F.col("symbol").isNotNull()).checkpoint(eager=True))
     return E.against_latest(parsed, DELIVERY_ORDER)
 
 

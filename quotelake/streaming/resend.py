@@ -5,7 +5,9 @@ bytes came earlier in (timestamp, partition, offset) order with a timestamp at
 most ``window`` before its own.  Because messages of one payload are ordered
 by time, that is the case exactly when the latest earlier copy is at most
 ``window`` old, so the state per payload is one timestamp; it expires once
-event time has moved ``window`` past it.
+event time has moved ``window`` past it.  Three days of distinct payloads is
+a large state on a busy topic, which is why sessions use the RocksDB state
+store (see ``quotelake.session``).
 """
 
 from __future__ import annotations
@@ -65,7 +67,10 @@ def drop_resends(messages: DataFrame, window: dt.timedelta = dt.timedelta(hours=
         "__us", F.unix_micros("timestamp"))
     blank = F.col("value").isNull() | (F.length("value") == 0)
     columns = [f.name for f in _KEPT_SCHEMA.fields]
-    payloads = timed.where(~blank).groupBy("value").applyInPandasWithState(
+    # State is keyed by the payload's SHA-256 rather than by payloads of up to a
+    # few kilobytes; equal digests stand for equal bytes.
+    digested = timed.where(~blank).withColumn("__digest", F.sha2("value", 256))
+    payloads = digested.groupBy("__digest").applyInPandasWithState(
         _first_sightings(window_us), _KEPT_SCHEMA, _STATE_SCHEMA, "append",
         "EventTimeTimeout")
     kept = payloads.unionByName(timed.where(blank).select(*columns))
