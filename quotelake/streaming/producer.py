@@ -27,6 +27,19 @@ def csv_messages(lines: DataFrame) -> DataFrame:
                          encode_quote().cast("binary").alias("value"), headers.alias("headers"))
 
 
+def publish_messages(messages: DataFrame, checkpoint: str, *, message_folder: str | None = None,
+                     topic: str | None = None, broker: BrokerOptions | None = None,
+                     name: str = "publisher") -> StreamingQuery:
+    """Publish a stream of messages, then stop: to the topic when broker options
+    are given, else to a message folder.  The checkpoint makes a restart
+    publish only what was not published yet."""
+    if broker is not None:
+        writer = write_topic(messages, topic, broker, checkpoint)
+    else:
+        writer = write_message_folder(messages, message_folder, checkpoint)
+    return writer.queryName(name).trigger(availableNow=True).start()
+
+
 def publish_csv_folder(spark: SparkSession, drop_folder: str, checkpoint: str, *,
                        message_folder: str | None = None, topic: str | None = None,
                        broker: BrokerOptions | None = None) -> StreamingQuery:
@@ -37,8 +50,5 @@ def publish_csv_folder(spark: SparkSession, drop_folder: str, checkpoint: str, *
     publishes only new files.
     """
     messages = csv_messages(read_csv_lines_stream(spark, drop_folder))
-    if broker is not None:
-        writer = write_topic(messages, topic, broker, checkpoint)
-    else:
-        writer = write_message_folder(messages, message_folder, checkpoint)
-    return writer.queryName("producer").trigger(availableNow=True).start()
+    return publish_messages(messages, checkpoint, message_folder=message_folder, topic=topic,
+                            broker=broker, name="producer")

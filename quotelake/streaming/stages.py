@@ -48,6 +48,16 @@ def land_messages(messages: DataFrame, cfg: PipelineConfig,
     return _drain(writer, f"{cfg.env}-{name}")
 
 
+def reparse_month(spark: SparkSession, cfg: PipelineConfig, month: str) -> DataFrame:
+    """Quote rows of the messages landed in one ``yyyy-MM`` month of message time.
+
+    The month is the landing table's partition column, so only that
+    partition's files are read.
+    """
+    landed = read_stored(spark, cfg, "messages").where(F.col("year_month") == month)
+    return parse_quotes(landed, "partition", "offset")
+
+
 def parse_landed(spark: SparkSession, cfg: PipelineConfig) -> StreamingQuery:
     """Parse newly landed payloads into quote rows, row for row, appending them."""
     parsed = parse_quotes(landed_stream(spark, cfg), "partition", "offset", "timestamp")
