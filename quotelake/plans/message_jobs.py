@@ -15,7 +15,8 @@ from quotelake.operators import enrich as E
 from quotelake.operators import messages as M
 from quotelake.operators import reports as R
 from quotelake.functions.json_codec import LENIENT_DATE_PATTERN
-from quotelake.session import shared_dir
+from quotelake.schemas import QUOTE_COLUMNS
+from quotelake.session import shared_dir, work_dir
 from quotelake.plans.tables import RUN_TIME, read_table, sql_number, sql_run_at
 
 # Tie-breaker among messages with equal trade dates: the latest delivery wins.
@@ -123,10 +124,33 @@ def symbol_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.symbol_variants(parsed)
 
 
+def quarantine_split(checked: DataFrame, quotes_path: str, quarantine_path: str) -> None:
+    """Write usable messages as quote rows and the others, with their reason, apart."""
+    (checked.where(~F.col("quarantined"))
+     .select("partition", "offset", "timestamp", *QUOTE_COLUMNS)
+     .write.mode("append").parquet(quotes_path))
+    (checked.where(F.col("quarantined"))
+     .select("partition", "offset", "timestamp", "reason")
+     .write.mode("append").parquet(quarantine_path))
+
+
 def malformed_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each message with the reason it is quarantined, or NULL when usable."""
-    checked = M.quarantine_reasons(_messages(spark, tables_dir))
-    return checked.select("partition", "offset", "reason", "quarantined")
+    """Split messages into usable quotes and a quarantine; each message with its reason.
+
+    Messages are parsed and checked once (checkpointed), both tables are
+    written below the shared folder, and the result is read back from them.
+    """
+    shared_dir(spark)
+    checked = M.quarantine_reasons(_messages(spark, tables_dir)).checkpoint(eager=True)
+    out = work_dir(spark, "quarantine")
+    quotes_path, quarantine_path = f"{out}/quotes", f"{out}/quarantine"
+    quarantine_split(checked, quotes_path, quarantine_path)
+    usable = spark.read.parquet(quotes_path).select(
+        "partition", "offset", F.lit(None).cast("string").alias("reason"),
+        F.lit(False).alias("quarantined"))
+    held = spark.read.parquet(quarantine_path).select(
+        "partition", "offset", "reason", F.lit(True).alias("quarantined"))
+    return usable.unionByName(held)
 
 
 def run_volume_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +187,9 @@ FROM parsed WHERE symbol IS NOT NULL GROUP BY symbol
 ONE_BATCH_GOLD_SQL = f"""
 WITH {SQL_PARSED_MESSAGES.strip()},
 keyed AS (SELECT *, CASE WHEN regexp_matches(date_text, '{LENIENT_DATE_PATTERN}')
-                         THEN TRY_CAST(left(date_text, 10) AS DATE) END AS trade_date
+                         THEN TRY_CAST(regexp_extract(date_text,
+                                                      '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                                       AS DATE) END AS trade_date
           FROM parsed WHERE symbol IS NOT NULL),
 latest AS (SELECT * FROM (
   SELECT symbol, close, adj_close,
@@ -175,3 +201,41 @@ SELECT k.symbol, k.trade_date, k.close, k.adj_close, l.close AS latest_close,
        {sql_number('l.close')} - {sql_number('k.close')} AS close_diff
 FROM keyed k JOIN latest l ON k.symbol = l.symbol
 """
+
+
+RUN_VOLUME_STATS_SQL = f"""
+WITH {SQL_PARSED_MESSAGES.strip()},
+dated AS (SELECT *, {sql_run_at('"timestamp"')} AS run_at,
+                 CASE WHEN regexp_matches(date_text, '{LENIENT_DATE_PATTERN}')
+                      THEN TRY_CAST(regexp_extract(date_text, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                                    AS DATE) END AS trade_date
+          FROM parsed)
+SELECT run_at, count(*) AS messages, count(*) FILTER (WHERE NOT is_object) AS unreadable,
+       count(*) FILTER (WHERE symbol IS NULL) AS null_symbol,
+       count(DISTINCT symbol) AS symbols,
+       count(DISTINCT symbol) + CASE WHEN count(*) FILTER (WHERE symbol IS NULL) > 0
+                                     THEN 1 ELSE 0 END AS versions,
+       min(trade_date) AS oldest_trade_date, max(trade_date) AS newest_trade_date
+FROM dated GROUP BY run_at
+"""
+
+EXACT_SYMBOLS_PER_MONTH_SQL = f"""
+WITH {SQL_PARSED_MESSAGES.strip()}
+SELECT strftime(timezone('UTC', "timestamp"), '%Y-%m') AS year_month, count(*) AS messages,
+       count(DISTINCT symbol) AS symbols
+FROM parsed GROUP BY 1
+"""
+
+MALFORMED_MESSAGE_QUARANTINE_SQL = f"""
+WITH {SQL_PARSED_MESSAGES.strip()},
+checked AS (
+  SELECT "partition", "offset",
+         CASE WHEN NOT is_object THEN 'not_json'
+              WHEN symbol IS NULL OR trim(symbol) = '' THEN 'no_symbol'
+              WHEN NOT coalesce(regexp_matches(date_text, '{LENIENT_DATE_PATTERN}'), false)
+                   OR TRY_CAST(regexp_extract(date_text, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                               AS DATE) IS NULL THEN 'bad_date'
+              WHEN {sql_number('close')} IS NULL THEN 'bad_close' END AS reason
+  FROM parsed)
+SELECT "partition", "offset", reason, reason IS NOT NULL AS quarantined FROM checked
+"""
