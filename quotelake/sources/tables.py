@@ -90,11 +90,21 @@ def ensure_table(spark: SparkSession, cfg: PipelineConfig, name: str) -> None:
               f"USING {cfg.table_format}{parts} LOCATION '{cfg.table_path(name)}'")
 
 
-def refresh(spark: SparkSession, cfg: PipelineConfig, name: str) -> None:
-    """Make the catalog see files written to a table's folder since it last listed it."""
-    spark.catalog.refreshTable(cfg.qualified(name))
-    if TABLES[name][2]:
+def refresh(spark: SparkSession, cfg: PipelineConfig, name: str,
+            partition_value: str | int | None = None) -> None:
+    """Make the catalog see files written to a table's folder since it last listed it.
+
+    With ``partition_value`` only that partition is registered; otherwise a
+    partitioned table is scanned for new partitions.
+    """
+    column = TABLES[name][2]
+    if column and partition_value is not None:
+        literal = partition_value if isinstance(partition_value, int) else f"'{partition_value}'"
+        spark.sql(f"ALTER TABLE {cfg.qualified(name)} ADD IF NOT EXISTS "
+                  f"PARTITION (`{column}` = {literal})")
+    elif column:
         spark.sql(f"MSCK REPAIR TABLE {cfg.qualified(name)}")
+    spark.catalog.refreshTable(cfg.qualified(name))
 
 
 def replace_table(df: DataFrame, cfg: PipelineConfig, name: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,6 @@ class DailyRefresh:
             stages.track_history(self.spark, self.cfg, self.clock).awaitTermination()
         finally:
             self._at = None
-        T.refresh(self.spark, self.cfg, "close_versions")
 
     def refresh_snapshot(self) -> None:
         stages.refresh_current(self.spark, self.cfg)
@@ -66,14 +66,16 @@ class DailyRefresh:
         self.land()
         self._at = at
         try:
-            parse_q = stages.parse_landed(self.spark, self.cfg)
-            history_q = stages.track_history(self.spark, self.cfg, self.clock)
-            parse_q.awaitTermination()
-            history_q.awaitTermination()
+            # The two consumers of the landing table are independent: start and
+            # drain them side by side (starting a query is itself a blocking call).
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                parse_q = pool.submit(stages.parse_landed, self.spark, self.cfg)
+                history_q = pool.submit(stages.track_history, self.spark, self.cfg, self.clock)
+                for query in (parse_q.result(), history_q.result()):
+                    query.awaitTermination()
         finally:
             self._at = None
         T.refresh(self.spark, self.cfg, "quotes")
-        T.refresh(self.spark, self.cfg, "close_versions")
         self.refresh_snapshot()
         self.enrich()
 

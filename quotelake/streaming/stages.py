@@ -20,7 +20,7 @@ from quotelake.operators.common import pick_latest
 from quotelake.operators.enrich import enrich
 from quotelake.operators.messages import decode_envelope, parse_quotes
 from quotelake.operators.scd2 import chain
-from quotelake.sources.tables import PipelineConfig, read_stored, replace_table
+from quotelake.sources.tables import PipelineConfig, read_stored, refresh, replace_table
 
 # Among one batch's rows of a symbol the newest trade date wins (NULL last), then
 # the latest delivery.
@@ -97,6 +97,7 @@ def track_history(spark: SparkSession, cfg: PipelineConfig, clock: Clock,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_versions(batch_versions(batch, batch_id, clock()), cfg)
+        refresh(spark, cfg, "close_versions", batch_id)
 
     writer = rows.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", cfg.checkpoint(name))

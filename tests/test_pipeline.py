@@ -129,3 +129,18 @@ def test_restart_resumes_and_reset_replays_as_one_batch(spark, folders):
     assert {(s, c) for s, _, c, *_ in replayed} == {
         ("AAA", "15.0"), ("BBB", "50.0"), ("CCC", "7.0"), ("DDD", "null"), (None, "2.0")}
     assert all(cur and start == at and end is None for _, _, _, cur, start, end in replayed)
+
+
+def test_month_reparse_reads_one_partition(spark, folders):
+    topic, env_root = folders
+    job = _job(spark, topic, env_root, "monthly")
+    _deliver(spark, topic, 0)
+    _deliver(spark, topic, 1)
+    job.land()
+    from quotelake.streaming.stages import reparse_month
+    january = reparse_month(spark, job.cfg, "2024-01")
+    plan = january._sc._jvm.PythonSQLUtils.explainString(
+        january._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(year_month" in plan and "2024-01" in plan
+    assert {r.offset for r in january.collect()} == set(range(1, 7))
+    assert {r.offset for r in reparse_month(spark, job.cfg, "2024-02").collect()} == set(range(7, 12))
