@@ -2,83 +2,110 @@
 
 A message is a re-send when another message with the same non-empty value
 bytes came earlier in (timestamp, partition, offset) order with a timestamp at
-most ``window`` before its own.  Because messages of one payload are ordered
-by time, that is the case exactly when the latest earlier copy is at most
-``window`` old, so the state per payload is one timestamp; it expires once
-event time has moved ``window`` past it.  Three days of distinct payloads is
-a large state on a busy topic, which is why sessions use the RocksDB state
-store (see ``quotelake.session``).
+most ``window`` before its own.  Copies of one payload can make up a large
+share of a batch, so no step collects a payload's copies into one group:
+
+- Time is cut into buckets of ``window`` width.  Two copies in one bucket lie
+  less than ``window`` apart, so only the first copy of a bucket can survive.
+  Per (payload, bucket) the first copy and the latest time are aggregates that
+  combine map-side.
+- The first copy survives when the latest earlier copy (the previous bucket
+  that holds the payload in this batch, else the stored state) is more than
+  ``window`` older.  The window runs over a payload's buckets, a handful per batch.
+- State is one row per payload digest with its latest time, pruned to the last
+  ``window`` of message time, and written to one of two slots by batch parity
+  so that a retried batch reads the same previous state and replaces its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from quotelake.operators.messages import decode_envelope
 from quotelake.sources.tables import PipelineConfig
-from quotelake.streaming.stages import land_messages
-
-_KEPT_SCHEMA = StructType([
-    StructField("key", BinaryType()), StructField("value", BinaryType()),
-    StructField("topic", StringType()), StructField("partition", IntegerType()),
-    StructField("offset", LongType()), StructField("__us", LongType()),
-    StructField("timestampType", IntegerType()),
-])
-_STATE_SCHEMA = StructType([StructField("last_us", LongType())])
-
-
-def _first_sightings(window_us: int):
-    """The per-payload state function (built locally so it ships by value)."""
-    def step(key, batches, state):
-        import numpy as np
-        import pandas as pd
-
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["__us", "partition", "offset"], kind="stable")
-        us = pdf["__us"].to_numpy(dtype="int64")
-        last = state.get[0] if state.exists else None
-        before = np.empty_like(us)
-        before[0] = last if last is not None else np.iinfo("int64").min
-        before[1:] = us[:-1]
-        # ``before`` is the latest earlier copy; copies sort by time, so no max is needed.
-        if last is not None:
-            before[1:] = np.maximum(before[1:], last)
-        keep = (before == np.iinfo("int64").min) | (before < us - window_us)
-        newest = int(us.max()) if last is None else max(int(us.max()), last)
-        state.update((newest,))
-        state.setTimeoutTimestamp(newest // 1000 + window_us // 1000)
-        yield pdf.loc[keep, [f.name for f in _KEPT_SCHEMA.fields]]
-    return step
-
-
-def drop_resends(messages: DataFrame, window: dt.timedelta = dt.timedelta(hours=72)) -> DataFrame:
-    """Messages that are not re-sends; NULL and empty values always pass."""
-    window_us = int(window.total_seconds() * 1_000_000)
-    hours = int(window.total_seconds() // 3600)
-    timed = messages.withWatermark("timestamp", f"{hours} hours").withColumn(
-        "__us", F.unix_micros("timestamp"))
-    blank = F.col("value").isNull() | (F.length("value") == 0)
-    columns = [f.name for f in _KEPT_SCHEMA.fields]
-    # State is keyed by the payload's SHA-256 rather than by payloads of up to a
-    # few kilobytes; equal digests stand for equal bytes.
-    digested = timed.where(~blank).withColumn("__digest", F.sha2("value", 256))
-    payloads = digested.groupBy("__digest").applyInPandasWithState(
-        _first_sightings(window_us), _KEPT_SCHEMA, _STATE_SCHEMA, "append",
-        "EventTimeTimeout")
-    kept = payloads.unionByName(timed.where(blank).select(*columns))
-    return kept.select("key", "value", "topic", "partition", "offset",
-                       F.timestamp_micros("__us").alias("timestamp"), "timestampType")
+
+STATE_SCHEMA = StructType([StructField("digest", StringType()),
+                           StructField("last_us", LongType()),
+                           StructField("batch_id", LongType())])
+
+
+def _blank() -> F.Column:
+    return F.col("value").isNull() | (F.length("value") == 0)
+
+
+def first_sightings(batch: DataFrame, state: DataFrame, window_us: int) -> DataFrame:
+    """(partition, offset) of the batch's non-empty messages that are not re-sends."""
+    rows = batch.where(~_blank()).select(
+        "partition", "offset", F.sha2("value", 256).alias("digest"),
+        F.unix_micros("timestamp").alias("us"))
+    buckets = rows.groupBy("digest", F.floor(F.col("us") / F.lit(window_us)).alias("bucket")).agg(
+        F.min(F.struct("us", "partition", "offset")).alias("first"), F.max("us").alias("last"))
+    earlier = F.lag("last").over(Window.partitionBy("digest").orderBy("bucket"))
+    known = state.select("digest", F.col("last_us").alias("__stored"))
+    judged = buckets.withColumn("__prev", earlier).join(known, "digest", "left")
+    prev = F.coalesce("__prev", "__stored")
+    return (judged.where(prev.isNull() | (prev < F.col("first.us") - F.lit(window_us)))
+            .select(F.col("first.partition").alias("partition"),
+                    F.col("first.offset").alias("offset")))
+
+
+def next_state(batch: DataFrame, state: DataFrame, batch_id: int, window_us: int) -> DataFrame:
+    """Latest time per digest after the batch, keeping the last ``window`` of message time."""
+    seen = (batch.where(~_blank()).groupBy(F.sha2("value", 256).alias("digest"))
+            .agg(F.max(F.unix_micros("timestamp")).alias("last_us")))
+    merged = state.select("digest", "last_us").unionByName(seen).groupBy("digest").agg(
+        F.max("last_us").alias("last_us"))
+    newest = batch.agg(F.max(F.unix_micros("timestamp")).alias("m")).first()["m"]
+    return merged.where(F.col("last_us") >= F.lit(newest - window_us)).withColumn(
+        "batch_id", F.lit(batch_id).cast("long"))
 
 
 def land_first_sightings(messages: DataFrame, cfg: PipelineConfig,
                          window: dt.timedelta = dt.timedelta(hours=72)) -> StreamingQuery:
-    """Land only messages that are not re-sends within ``window``."""
-    return land_messages(drop_resends(messages, window), cfg, name="bronze-dedupe")
+    """Land only messages that are not re-sends within ``window``, one batch at a time.
+
+    Landed rows go to the raw table's folder partitioned by batch and month;
+    a retried batch overwrites its own partitions.
+    """
+    window_us = int(window.total_seconds() * 1_000_000)
+    state_root = cfg.table_path("resend_state")
+    landing = cfg.table_path("first_sightings")
+
+    def state_slot(spark: SparkSession, slot: int) -> DataFrame:
+        return spark.read.schema(STATE_SCHEMA).parquet(os.path.join(state_root, f"slot={slot}"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            previous = state_slot(spark, (batch_id - 1) % 2).where(
+                F.col("batch_id") == batch_id - 1) if batch_id > 0 else \
+                spark.createDataFrame([], STATE_SCHEMA)
+            kept = first_sightings(batch, previous, window_us)
+            landed = batch.where(_blank()).unionByName(
+                batch.join(kept, ["partition", "offset"], "left_semi"))
+            (decode_envelope(landed).withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id", "year_month").parquet(landing))
+            state = next_state(batch, previous, batch_id, window_us)
+            (state.write.mode("overwrite")
+             .parquet(os.path.join(state_root, f"slot={batch_id % 2}")))
+        finally:
+            batch.unpersist()
+
+    writer = messages.writeStream.foreachBatch(handle).option(
+        "checkpointLocation", cfg.checkpoint("bronze-dedupe"))
+    return writer.queryName(f"{cfg.env}-bronze-dedupe").trigger(availableNow=True).start()
+
+
+def read_first_sightings(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
+    """The messages landed by ``land_first_sightings``."""
+    return spark.read.parquet(cfg.table_path("first_sightings"))

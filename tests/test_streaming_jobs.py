@@ -7,10 +7,10 @@ import os
 import tempfile
 
 from quotelake.schemas import MESSAGE_SCHEMA
-from quotelake.sources.tables import PipelineConfig, read_stored, setup
+from quotelake.sources.tables import PipelineConfig, setup
 from quotelake.sources.topic import read_message_folder
 from quotelake.streaming.producer import publish_csv_folder
-from quotelake.streaming.resend import land_first_sightings
+from quotelake.streaming.resend import land_first_sightings, read_first_sightings
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2024, 1, 1, tzinfo=UTC)
@@ -29,8 +29,8 @@ def _resends(rows, window=dt.timedelta(hours=72)):
 
 
 def test_resend_dedupe_matches_brute_force(spark):
-    hours = [0, 1, 60, 120, 300, 300, 301, 10, 80, 400]
-    values = [b"a", b"b", b"a", b"a", b"a", b"a", b"", None, b"b", b"b"]
+    hours = [0, 1, 60, 120, 300, 300, 301, 10, 80, 400, 71.5, 143.9, 144.1]
+    values = [b"a", b"b", b"a", b"a", b"a", b"a", b"", None, b"b", b"b", b"c", b"c", b"c"]
     rows = [(values[i], i % 2, i, BASE + dt.timedelta(hours=h)) for i, h in enumerate(hours)]
     root = tempfile.mkdtemp(prefix="resend-test-")
     topic = os.path.join(root, "topic")
@@ -42,10 +42,20 @@ def test_resend_dedupe_matches_brute_force(spark):
                 if lo <= (ts - BASE).total_seconds() / 3600 < hi]
         spark.createDataFrame(part, MESSAGE_SCHEMA).write.mode("append").parquet(topic)
         land_first_sightings(read_message_folder(spark, topic), cfg).awaitTermination()
-    landed = {(r.partition, r.offset) for r in read_stored(spark, cfg, "messages").collect()}
+    landed = {(r.partition, r.offset) for r in read_first_sightings(spark, cfg).collect()}
     expected = {(p, o) for _, p, o, _ in rows} - _resends(rows)
     assert landed == expected
 
+    # The last batch again, as after a crash between its writes and its commit.
+    commits = os.path.join(cfg.checkpoint("bronze-dedupe"), "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    land_first_sightings(read_message_folder(spark, topic), cfg).awaitTermination()
+    again = [(r.partition, r.offset) for r in read_first_sightings(spark, cfg).collect()]
+    assert sorted(again) == sorted(expected)
+
 
 def test_producer_publishes_each_data_line_once(spark):
     root = tempfile.mkdtemp(prefix="producer-test-")
