@@ -48,9 +48,9 @@ def first_sightings(batch: DataFrame, state: DataFrame, window_us: int) -> DataF
         F.min(F.struct("us", "partition", "offset")).alias("first"), F.max("us").alias("last"))
     earlier = F.lag("last").over(Window.partitionBy("digest").orderBy("bucket"))
     known = state.select("digest", F.col("last_us").alias("__stored"))
-    judged = buckets.withColumn("__prev", earlier).join(known, "digest", "left")
+    decided = buckets.withColumn("__prev", earlier).join(known, "digest", "left")
     prev = F.coalesce("__prev", "__stored")
-    return (judged.where(prev.isNull() | (prev < F.col("first.us") - F.lit(window_us)))
+    return (decided.where(prev.isNull() | (prev < F.col("first.us") - F.lit(window_us)))
             .select(F.col("first.partition").alias("partition"),
                     F.col("first.offset").alias("offset")))
 
