@@ -84,11 +84,14 @@ def land_first_sightings(messages: DataFrame, cfg: PipelineConfig,
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
             previous = state_slot(spark, (batch_id - 1) % 2).where(
                 F.col("batch_id") == batch_id - 1) if batch_id > 0 else \
                 spark.createDataFrame([], STATE_SCHEMA)
+            if batch.isEmpty():
+                # Nothing arrived: carry the state forward so the next batch finds it.
+                (previous.withColumn("batch_id", F.lit(batch_id).cast("long")).write
+                 .mode("overwrite").parquet(os.path.join(state_root, f"slot={batch_id % 2}")))
+                return
             kept = first_sightings(batch, previous, window_us)
             landed = batch.where(_blank()).unionByName(
                 batch.join(kept, ["partition", "offset"], "left_semi"))
