@@ -16,6 +16,11 @@ QUOTE_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "adj_cl
 WIRE_TO_COLUMN = dict(zip(WIRE_FIELDS, QUOTE_COLUMNS))
 PRICE_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
 
+# The fixed schema of the producer's CSV files: the date typed, everything else text.
+CSV_SCHEMA = StructType(
+    [StructField("Index", StringType()), StructField("Date", DateType())]
+    + [StructField(name, StringType()) for name in WIRE_FIELDS[2:]])
+
 # The header line most CSV deliveries carry.
 CSV_HEADER = ",".join(WIRE_FIELDS)
 

@@ -77,3 +77,21 @@ def test_producer_publishes_each_data_line_once(spark):
     # A restart publishes nothing already published.
     publish_csv_folder(spark, os.path.join(root, "drop"), check, message_folder=out).awaitTermination()
     assert spark.read.parquet(out).count() == 3
+
+
+def test_plain_csv_stream_binds_fields_by_position(spark):
+    from quotelake.schemas import CSV_SCHEMA
+    from quotelake.sources.csv_files import read_csv_stream
+
+    root = tempfile.mkdtemp(prefix="csv-stream-test-")
+    drop = os.path.join(root, "drop")
+    os.makedirs(drop)
+    with open(os.path.join(drop, "feed.csv"), "w", encoding="utf-8") as f:
+        f.write("A,B,C,D,E,F,G,H\nAAA,2024-01-02,1,2,3,4,5,6\nBBB,bad,1\n")
+    out = os.path.join(root, "out")
+    (read_csv_stream(spark, drop, CSV_SCHEMA).writeStream.format("parquet")
+     .option("path", out).option("checkpointLocation", os.path.join(root, "ck"))
+     .trigger(availableNow=True).start().awaitTermination())
+    rows = sorted(map(tuple, spark.read.parquet(out).collect()), key=repr)
+    assert rows == [("AAA", dt.date(2024, 1, 2), "1", "2", "3", "4", "5", "6"),
+                    ("BBB", None, "1", None, None, None, None, None)]
