@@ -20,7 +20,9 @@ class DailyRefresh:
     ``source`` builds the topic stream (Kafka or a message folder).  Each
     ``run`` lands new messages, then parses them and updates the history
     side by side (two consumers of the landing table with their own
-    checkpoints), then replaces the snapshot and enriches the new quotes.
+    checkpoints); each history update replaces the snapshot right away, and
+    the new quotes are then enriched from it.  A run with no new input leaves
+    every table as it was.
     Gold is a stored view over the enriched table and needs no step.
     Every stage resumes from its checkpoint, so a new instance over the same
     configuration continues where a stopped one left off.
@@ -49,7 +51,8 @@ class DailyRefresh:
     def update_history(self, at: dt.datetime | None = None) -> None:
         self._at = at
         try:
-            stages.track_history(self.spark, self.cfg, self.clock).awaitTermination()
+            stages.track_history(self.spark, self.cfg, self.clock,
+                                 on_update=self.refresh_snapshot).awaitTermination()
         finally:
             self._at = None
 
@@ -70,13 +73,13 @@ class DailyRefresh:
             # drain them side by side (starting a query is itself a blocking call).
             with ThreadPoolExecutor(max_workers=2) as pool:
                 parse_q = pool.submit(stages.parse_landed, self.spark, self.cfg)
-                history_q = pool.submit(stages.track_history, self.spark, self.cfg, self.clock)
+                history_q = pool.submit(stages.track_history, self.spark, self.cfg, self.clock,
+                                        on_update=self.refresh_snapshot)
                 for query in (parse_q.result(), history_q.result()):
                     query.awaitTermination()
         finally:
             self._at = None
         T.refresh(self.spark, self.cfg, "quotes")
-        self.refresh_snapshot()
         self.enrich()
 
     def reset(self) -> None:

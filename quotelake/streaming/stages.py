@@ -87,10 +87,13 @@ def write_versions(versions: DataFrame, cfg: PipelineConfig) -> None:
 
 
 def track_history(spark: SparkSession, cfg: PipelineConfig, clock: Clock,
-                  name: str = "history") -> StreamingQuery:
+                  name: str = "history",
+                  on_update: Callable[[], None] | None = None) -> StreamingQuery:
     """Turn each batch of newly landed messages into versions of the close history.
 
     The clock is read once per batch, so every version of a batch shares it.
+    ``on_update`` runs after each batch's versions are written (the snapshot
+    refresh), so it overlaps other consumers of the landing table.
     """
     rows = parse_quotes(landed_stream(spark, cfg), *WINNER_ORDER[1:]).select(
         *WINNER_ORDER[1:], "symbol", "trade_date", "close", "adj_close")
@@ -98,6 +101,8 @@ def track_history(spark: SparkSession, cfg: PipelineConfig, clock: Clock,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_versions(batch_versions(batch, batch_id, clock()), cfg)
         refresh(spark, cfg, "close_versions", batch_id)
+        if on_update is not None:
+            on_update()
 
     writer = rows.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", cfg.checkpoint(name))
