@@ -35,7 +35,8 @@ def quote_fields(line: Column | str) -> list[Column]:
     Fields bind by position; missing trailing fields and empty fields are NULL,
     extra fields are dropped, quoted fields lose their quotes.
     """
-    parsed = F.from_csv(_col(line), _CSV_TEXT_DDL)
+    # A quote inside a quoted field is written twice; backslashes are ordinary text.
+    parsed = F.from_csv(_col(line), _CSV_TEXT_DDL, {"escape": '"'})
     cols = []
     for i, name in enumerate(QUOTE_COLUMNS):
         field = parsed.getField(f"f{i}")

@@ -13,6 +13,9 @@ from quotelake.schemas import QUOTE_COLUMNS, WIRE_FIELDS
 # ``lenient_date`` so that only year-month-day forms become dates.
 QUOTE_JSON_DDL = ", ".join(f"`{name}` STRING" for name in WIRE_FIELDS)
 
+QUOTE_STRUCT = ", ".join(f"`{name}`: STRING" for name in WIRE_FIELDS)
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # year-month-day with one- or two-digit month and day, optionally followed by a time part
 LENIENT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ].*)?$"
 
@@ -33,8 +36,13 @@ def decode_quote(value: Column | str) -> Column:
     Members bind by exact, case-sensitive name; other members are ignored.
     Text that is not one JSON object gives NULL in every field.
     """
-    return F.from_json(F.col(value).cast("string") if isinstance(value, str) else value.cast("string"),
-                       QUOTE_JSON_DDL)
+    raw = _col(value).cast("string")
+    # As the only element of a list, the object cannot be followed by other text.
+    listed = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), f"array<struct<{QUOTE_STRUCT}>>",
+                         STRICT_JSON)
+    # As a lambda's argument the list is parsed once, though it is used twice.
+    return F.transform(F.array(listed), lambda found: F.when(
+        F.size(found) == 1, F.get(found, F.lit(0))))[0]
 
 
 # Spark renders a bare JSON number of 1e7 or more (or below 1e-3) in E notation.

@@ -103,13 +103,15 @@ def symbol_variants(parsed: DataFrame) -> DataFrame:
 
     Messages are counted per exact symbol first, so the canonical form (a
     vectorised UDF, since SQL has no Unicode normalisation) runs once per symbol.
+    NULL symbols are dropped after counting: a filter on the rows would make
+    Spark parse every message a second time.
     """
-    per_symbol = (parsed.where(F.col("symbol").isNotNull()).groupBy("symbol")
-                  .agg(F.count(F.lit(1)).alias("messages"))
-                  .withColumn("canonical", canonical_symbol("symbol")))
-    spellings = per_symbol.groupBy("canonical").agg(F.count(F.lit(1)).alias("__spellings"))
-    return (per_symbol.join(spellings.where(F.col("__spellings") > 1), "canonical")
-            .select("symbol", "canonical", "messages"))
+    same = Window.partitionBy("canonical")
+    return (parsed.groupBy("symbol").agg(F.count("symbol").alias("messages"))
+            .where(F.col("messages") > 0)
+            .withColumn("canonical", canonical_symbol("symbol"))
+            .withColumn("__spellings", F.count(F.lit(1)).over(same))
+            .where(F.col("__spellings") > 1).select("symbol", "canonical", "messages"))
 
 
 def quarantine_reasons(messages: DataFrame) -> DataFrame:

@@ -28,8 +28,9 @@ def run_volume(parsed: DataFrame) -> DataFrame:
 
 def first_seen_per_run(parsed: DataFrame) -> DataFrame:
     """Each exact symbol in the first run that carried it."""
-    return (parsed.where(F.col("symbol").isNotNull()).groupBy("symbol")
-            .agg(F.min("run_at").alias("run_at")).select("run_at", "symbol"))
+    return (parsed.groupBy("symbol")
+            .agg(F.min("run_at").alias("run_at"), F.count("symbol").alias("__named"))
+            .where(F.col("__named") > 0).select("run_at", "symbol"))
 
 
 def diff_summary(gold: DataFrame) -> DataFrame:

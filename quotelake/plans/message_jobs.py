@@ -37,7 +37,7 @@ def one_batch_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_dir(spark)
     parsed = (M.parse_quotes(_messages(spark, tables_dir), *DELIVERY_ORDER)
               .select(*DELIVERY_ORDER, "symbol", "trade_date", "close", "adj_close")
-              .where(F.col("symbol").isNotNull()).checkpoint(eager=True))
+              .checkpoint(eager=True))
     return E.against_latest(parsed, DELIVERY_ORDER)
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from quotelake.functions.csv_lines import field_count, quote_fields
+from quotelake.functions.csv_lines import field_count, quote_fields as csv_quote_fields
 from quotelake.functions.json_codec import encode_quote, is_json_object, quote_columns
 from quotelake.functions.prices import to_number
 from quotelake.functions.symbols import canonical_symbol, canonical_text
@@ -65,7 +65,7 @@ def test_csv_fields(spark):
     lines = ["A,2024-01-02,1,2,3,4,5,6", 'B,2024-1-2,"4,120.50",,x', "C,bad,1,2,3,4,5,6,7,8",
              "D,2024-02-30,null"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
-    rows = df.select(field_count("line").alias("n"), *quote_fields("line")).collect()
+    rows = df.select(field_count("line").alias("n"), *csv_quote_fields("line")).collect()
     assert [r.n for r in rows] == [8, 5, 10, 3]
     assert rows[0].trade_date == dt.date(2024, 1, 2) and rows[0].volume == "6"
     assert rows[1].trade_date is None and rows[1].open == "4,120.50" and rows[1].high is None
@@ -94,3 +94,19 @@ def test_run_instants_and_months(spark):
         dt.datetime(2024, 1, 2, 7, 37, 44), dt.datetime(2024, 1, 3, 7, 37, 44),
         dt.datetime(2024, 2, 1, 7, 37, 44)]
     assert [r.ym for r in rows] == ["2024-01", "2024-01", "2024-01"]
+
+
+def test_only_one_whole_json_object_is_a_quote(spark):
+    # Made-up bodies: the first is a quote, the others only contain one.
+    bodies = ['{"Index":"A","Close":1.5}', '{"Index":"A"} junk', '{"Index":"A"}{"Index":"B"}',
+              '{"Index":"A"},{"Index":"B"}', "{'Index':'A'}", '{"Index":"A","Close":NaN}',
+              '[{"Index":"A"}]', '{"Index":"A"', "", None]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "n int, value string")
+    got = rows.select("n", *quote_columns("value")).orderBy("n").collect()
+    assert [r.symbol for r in got] == ["A"] + [None] * 9
+
+
+def test_quotes_inside_quoted_csv_fields(spark):
+    line = spark.createDataFrame([('"a""b",2024-01-02,"1\\",2',)], "line string")
+    row = line.select(*csv_quote_fields("line")).first()
+    assert (row.symbol, row.open, row.high) == ('a"b', "1\\", "2")
