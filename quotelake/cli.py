@@ -1,4 +1,4 @@
-"""Command line: run one scheduled refresh of an environment.
+"""Command line: refresh an environment, publish CSV files, or reset an environment.
 
     python -m quotelake.cli refresh --root /shared/quotes --env prod \
         --messages /shared/topic-folder [--at 2024-03-29T07:37:44+00:00]
@@ -6,6 +6,7 @@
         --bootstrap broker:9092 --topic index-quotes --option kafka.sasl.mechanism=SCRAM-SHA-256
     python -m quotelake.cli publish --drop /shared/incoming --messages /shared/topic-folder \
         --checkpoint /shared/quotes/prod/producer
+    python -m quotelake.cli reset --root /shared/quotes --env prod
 
 Each call is one application run: it drains the input available now and stops.
 """
@@ -16,7 +17,8 @@ import argparse
 import datetime as dt
 
 from quotelake.session import build_session
-from quotelake.sources.tables import PipelineConfig
+from quotelake.sources.tables import PipelineConfig, current_generation
+from quotelake.sources.tables import reset as reset_tables
 from quotelake.sources.topic import BrokerOptions, read_message_folder, read_topic
 from quotelake.streaming.pipeline import DailyRefresh
 from quotelake.streaming.producer import publish_csv_folder
@@ -33,9 +35,10 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="quotelake")
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="one run of the daily refresh")
-    refresh.add_argument("--root", required=True)
-    refresh.add_argument("--env", default="dev")
-    refresh.add_argument("--generation", default="g0")
+    reset = sub.add_parser("reset", help="empty an environment; the next refresh replays the topic")
+    for p in (refresh, reset):
+        p.add_argument("--root", required=True)
+        p.add_argument("--env", default="dev")
     refresh.add_argument("--at", help="clock of the run (ISO instant); default: now")
     publish = sub.add_parser("publish", help="publish new CSV files as messages")
     publish.add_argument("--drop", required=True)
@@ -48,13 +51,16 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session("quotelake")
+    if args.command == "reset":
+        cfg = PipelineConfig(root=args.root, env=args.env)
+        reset_tables(spark, current_generation(spark, cfg))
+        return
     broker = _broker(args)
     if args.command == "publish":
         publish_csv_folder(spark, args.drop, args.checkpoint, message_folder=args.messages,
                            topic=args.topic, broker=broker).awaitTermination()
         return
-    cfg = PipelineConfig(root=args.root, env=args.env, generation=args.generation,
-                         topic=args.topic)
+    cfg = PipelineConfig(root=args.root, env=args.env, topic=args.topic)
     if broker is not None:
         def source(s):
             return read_topic(s, args.topic, broker)

@@ -23,6 +23,11 @@ def to_micros(instant: dt.datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def from_micros(micros: int) -> dt.datetime:
+    """The aware datetime of microseconds since the epoch."""
+    return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=micros)
+
+
 def ts_lit(instant: dt.datetime) -> Column:
     """A TIMESTAMP literal for an instant, independent of the session time zone."""
     return F.timestamp_micros(F.lit(to_micros(instant)))

@@ -9,23 +9,26 @@ from pyspark.sql import functions as F
 
 
 def read_csv_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """New CSV files under ``folder`` as (file_name, line_no, line) rows.
+    """New CSV files under ``folder`` as (file_name, line_no, line, modified) rows.
 
     Each file is read whole so that its lines keep their numbers; file_name is
-    the path relative to ``folder``.  A final line break does not make an extra
-    empty line.
+    the path relative to ``folder`` and modified the file's time of change.  A final
+    line break does not make an extra empty line.
     """
     prefix = re.escape(folder.strip("/") + "/")
     files = (spark.readStream.format("text").option("wholetext", True)
              .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
              .load(folder)
-             .select(F.col("_metadata.file_path").alias("__path"), F.col("value")))
-    body = F.when(F.col("value").endswith("\n"),
-                  F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    relative = F.regexp_replace("__path", "^.*?" + prefix, "")
-    return (files.select(relative.alias("file_name"),
+             .select(F.col("_metadata.file_path").alias("__path"), F.col("value"),
+                     F.col("_metadata.file_modification_time").alias("modified")))
+    body = F.regexp_replace("value", r"\r?\n\z", "")
+    # Paths come as URIs, in which a plus sign is no space.
+    path = F.url_decode(F.replace("__path", F.lit("+"), F.lit("%2B")))
+    relative = F.regexp_replace(path, "^.*?" + prefix, "")
+    return (files.select(relative.alias("file_name"), "modified",
                          F.posexplode(F.split(body, "\r?\n", -1)).alias("__pos", "line"))
-            .select("file_name", (F.col("__pos") + 1).cast("int").alias("line_no"), "line"))
+            .select("file_name", (F.col("__pos") + 1).cast("int").alias("line_no"), "line",
+                    "modified"))
 
 
 def read_csv_stream(spark: SparkSession, folder: str, schema, date_format: str = "yyyy-MM-dd",

@@ -12,7 +12,8 @@ import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quotelake import schemas as S
 
@@ -27,13 +28,18 @@ TABLES = {
     "enriched_quotes": ("silver", S.ENRICHED_SCHEMA, None),
 }
 
+# One row per reset of an environment: the generation of tables it started.
+GENERATION_SCHEMA = StructType([StructField("number", LongType()),
+                                StructField("generation", StringType())])
+
 
 @dataclass(frozen=True)
 class PipelineConfig:
     """Locations of one environment (dev, prod, ...) below a shared ``root``.
 
-    ``generation`` names the current set of tables and checkpoints; a reset
-    starts a new generation instead of deleting the old one in place.
+    ``generation`` names a set of tables and checkpoints; a reset starts a new
+    generation instead of deleting the old one in place, and records it below
+    ``root`` so that later runs follow (see ``current_generation``).
     """
 
     root: str
@@ -68,6 +74,18 @@ def read_stored(spark: SparkSession, cfg: PipelineConfig, name: str) -> DataFram
     return spark.read.schema(TABLES[name][1]).parquet(cfg.table_path(name))
 
 
+def _generations(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
+    path = os.path.join(cfg.root, cfg.env, "generations")
+    spark.createDataFrame([], GENERATION_SCHEMA).write.mode("ignore").parquet(path)
+    return spark.read.schema(GENERATION_SCHEMA).parquet(path)
+
+
+def current_generation(spark: SparkSession, cfg: PipelineConfig) -> PipelineConfig:
+    """The configuration with the generation of the last reset, unchanged if there was none."""
+    last = _generations(spark, cfg).orderBy(F.desc("number")).first()
+    return replace(cfg, generation=last["generation"]) if last else cfg
+
+
 def ensure_layers(spark: SparkSession, cfg: PipelineConfig) -> None:
     """Create the environment's three schemas if they do not exist."""
     for layer in LAYERS:
@@ -161,10 +179,14 @@ def reset(spark: SparkSession, cfg: PipelineConfig) -> PipelineConfig:
     folders of a new generation, whose checkpoints do not exist yet, so the
     next run reprocesses the whole backlog of the topic.  The topic itself is
     not touched.  Folders of the old generation are left for the operator to
-    archive or remove.  Returns the configuration to use from now on.
+    archive or remove.  Returns the configuration to use from now on, which later
+    processes find through ``current_generation``.
     """
     for name in TABLES:
         spark.sql(f"DROP TABLE IF EXISTS {cfg.qualified(name)}")
     fresh = cfg.next_generation()
+    number = _generations(spark, cfg).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
+    (spark.createDataFrame([(number, fresh.generation)], GENERATION_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(os.path.join(cfg.root, cfg.env, "generations")))
     setup(spark, fresh)
     return fresh

@@ -1,8 +1,8 @@
 """The quote topic: Spark's Kafka connector, or a message folder where no broker exists.
 
 A message folder holds Parquet files whose rows have the Kafka source columns
-(key, value, topic, partition, offset, timestamp, timestampType); a producer
-writing to one leaves partition, offset and timestamp for the delivering side.
+(key, value, topic, partition, offset, timestamp, timestampType).  A producer
+writing to one sets the columns that a broker would add.
 """
 
 from __future__ import annotations

@@ -25,16 +25,19 @@ class DailyRefresh:
     every table as it was.
     Gold is a stored view over the enriched table and needs no step.
     Every stage resumes from its checkpoint, so a new instance over the same
-    configuration continues where a stopped one left off.
+    configuration continues where a stopped one left off, in the tables of
+    the last reset.
     """
 
     def __init__(self, spark: SparkSession, cfg: T.PipelineConfig,
                  source: Callable[[SparkSession], DataFrame]):
         self.spark = spark
-        self.cfg = cfg
+        self.cfg = T.current_generation(spark, cfg)
         self.source = source
         self._at: dt.datetime | None = None
-        T.setup(spark, cfg)
+        T.setup(spark, self.cfg)
+        # An earlier process may have stopped halfway; with nothing landed there is nothing left.
+        self._finished = self.table("messages").isEmpty()
 
     def clock(self) -> dt.datetime:
         """The instant of the run in progress (the wall clock outside a run)."""
@@ -64,27 +67,33 @@ class DailyRefresh:
         stages.enrich_quotes(self.spark, self.cfg).awaitTermination()
         T.refresh(self.spark, self.cfg, "enriched_quotes")
 
+    def process(self, at: dt.datetime | None = None) -> None:
+        """Take landed messages through parsing, history and enrichment."""
+        # The two consumers of the landing table are independent and drain side by side.
+        # Leaving the block waits for both, so none is left running if the other fails.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            consumers = [pool.submit(self.parse), pool.submit(self.update_history, at)]
+        for consumer in consumers:
+            consumer.result()
+        self.enrich()
+
     def run(self, at: dt.datetime | None = None) -> None:
-        """One scheduled run with clock ``at`` (the wall clock when omitted)."""
+        """One scheduled run with clock ``at`` (the wall clock when omitted).
+
+        What an interrupted run landed is finished first, so that its quotes get the
+        close of their own run and not of this one.
+        """
+        if not self._finished:
+            self.process(at)
+        self._finished = False
         self.land()
-        self._at = at
-        try:
-            # The two consumers of the landing table are independent: start and
-            # drain them side by side (starting a query is itself a blocking call).
-            with ThreadPoolExecutor(max_workers=2) as pool:
-                parse_q = pool.submit(stages.parse_landed, self.spark, self.cfg)
-                history_q = pool.submit(stages.track_history, self.spark, self.cfg, self.clock,
-                                        on_update=self.refresh_snapshot)
-                for query in (parse_q.result(), history_q.result()):
-                    query.awaitTermination()
-        finally:
-            self._at = None
-        T.refresh(self.spark, self.cfg, "quotes")
-        self.enrich()
+        self.process(at)
+        self._finished = True
 
     def reset(self) -> None:
         """Empty the five tables and start over with fresh checkpoints."""
         self.cfg = T.reset(self.spark, self.cfg)
+        self._finished = True
 
     # Reading results
     def table(self, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake import schemas as S
-from quotelake.functions.timeutil import ts_lit
+from quotelake.functions.timeutil import from_micros, ts_lit
 from quotelake.operators.common import pick_latest
 from quotelake.operators.enrich import enrich
 from quotelake.operators.messages import decode_envelope, parse_quotes
@@ -86,12 +86,21 @@ def write_versions(versions: DataFrame, cfg: PipelineConfig) -> None:
      .partitionBy("batch_id").format(cfg.table_format).save(cfg.table_path("close_versions")))
 
 
+def batch_instant(spark: SparkSession, cfg: PipelineConfig, batch_id: int,
+                  clock: Clock) -> dt.datetime:
+    """The clock's instant, or that of the first attempt if a batch is retried after its write."""
+    stamped = (read_stored(spark, cfg, "close_versions").where(F.col("batch_id") == batch_id)
+               .select(F.unix_micros("valid_from").alias("micros")).first())
+    return from_micros(stamped["micros"]) if stamped else clock()
+
+
 def track_history(spark: SparkSession, cfg: PipelineConfig, clock: Clock,
                   name: str = "history",
                   on_update: Callable[[], None] | None = None) -> StreamingQuery:
     """Turn each batch of newly landed messages into versions of the close history.
 
-    The clock is read once per batch, so every version of a batch shares it.
+    The clock is read once per batch, so every version of a batch shares it,
+    and a retried batch keeps it.
     ``on_update`` runs after each batch's versions are written (the snapshot
     refresh), so it overlaps other consumers of the landing table.
     """
@@ -99,7 +108,8 @@ def track_history(spark: SparkSession, cfg: PipelineConfig, clock: Clock,
         *WINNER_ORDER[1:], "symbol", "trade_date", "close", "adj_close")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_versions(batch_versions(batch, batch_id, clock()), cfg)
+        at = batch_instant(spark, cfg, batch_id, clock)
+        write_versions(batch_versions(batch, batch_id, at), cfg)
         refresh(spark, cfg, "close_versions", batch_id)
         if on_update is not None:
             on_update()

@@ -19,6 +19,7 @@ from quotelake.schemas import MESSAGE_SCHEMA
 from quotelake.sources.tables import PipelineConfig
 from quotelake.sources.topic import read_message_folder
 from quotelake.streaming.pipeline import DailyRefresh
+from quotelake.streaming.producer import publish_csv_folder
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 2, 1, tzinfo=UTC)
@@ -107,7 +108,7 @@ def test_two_runs_give_the_worked_history_and_gold(spark, folders):
     crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    job.update_history(T1)
+    job.update_history(T1 + dt.timedelta(hours=5))  # it keeps its first instant
     assert _history(job) == HISTORY
 
 
@@ -123,6 +124,7 @@ def test_restart_resumes_and_reset_replays_as_one_batch(spark, folders):
 
     at = dt.datetime(2024, 3, 1, tzinfo=UTC)
     job.reset()
+    job = _job(spark, topic, env_root, "restarted")  # as a later process would
     assert job.history().count() == 0
     job.run(at)
     replayed = _history(job)
@@ -131,6 +133,55 @@ def test_restart_resumes_and_reset_replays_as_one_batch(spark, folders):
     assert all(cur and start == at and end is None for _, _, _, cur, start, end in replayed)
 
 
+def test_quotes_of_an_interrupted_run_get_its_close(spark, folders):
+    topic, env_root = folders
+    job = _job(spark, topic, env_root, "interrupted")
+    _deliver(spark, topic, 0)
+    job.land()
+    job.parse()
+    job.update_history(T0)
+    _deliver(spark, topic, 1)
+    job = _job(spark, topic, env_root, "interrupted")
+    job.run(T1)
+    assert _history(job) == HISTORY and _gold(job) == GOLD
+
+
+def test_a_failed_stage_leaves_no_query_running(spark, folders, monkeypatch):
+    topic, env_root = folders
+    job = _job(spark, topic, env_root, "failed")
+    _deliver(spark, topic, 0)
+
+    def fail():
+        raise RuntimeError("made up for the test")
+
+    monkeypatch.setattr(job, "parse", fail)
+    with pytest.raises(RuntimeError, match="made up"):
+        job.run(T0)
+    assert not [q for q in spark.streams.active if q.name.startswith("failed-")]
+    monkeypatch.undo()
+    _deliver(spark, topic, 1)
+    job.run(T1)
+    assert _history(job) == HISTORY and _gold(job) == GOLD
+
+
+def test_published_files_decide_by_line_order(spark, folders):
+    topic, env_root = folders
+    drop = os.path.join(os.path.dirname(topic), "drop")
+    os.makedirs(drop)
+    # Two closes of one day, made up for the test; the later line holds the lower one.
+    with open(os.path.join(drop, "a b+c.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("A,B,C,D,E,F,G,H\r\nAAA,2024-01-02,1,1,1,4,4,4\r\nAAA,2024-01-02,1,1,1,3,3,3\r\n")
+    publish_csv_folder(spark, drop, os.path.join(env_root, "producer"),
+                       message_folder=topic).awaitTermination()
+    headers = {bytes(h.value) for r in spark.read.parquet(topic).collect() for h in r.headers}
+    assert headers == {b"a b+c.csv", b"2", b"3"}
+    job = _job(spark, topic, env_root, "published")
+    job.run(T0)
+    assert [r.close for r in job.history().collect()] == ["3"]
+    assert {r.volume for r in job.table("quotes").collect()} == {"4", "3"}
+    assert job.table("messages").where("partition IS NULL OR year_month IS NULL").isEmpty()
+
+
 def test_month_reparse_reads_one_partition(spark, folders):
     topic, env_root = folders
     job = _job(spark, topic, env_root, "monthly")
