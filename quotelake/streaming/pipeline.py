@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.sources import tables as T
-from quotelake.streaming import stages
+from quotelake.streaming import resend, stages
 
 UTC = dt.timezone.utc
 
@@ -24,16 +24,20 @@ class DailyRefresh:
     the new quotes are then enriched from it.  A run with no new input leaves
     every table as it was.
     Gold is a stored view over the enriched table and needs no step.
+    With ``resend_window``, payloads sent again within that time never land.
+    Choose it for an environment's first run; changing it later takes a reset.
     Every stage resumes from its checkpoint, so a new instance over the same
     configuration continues where a stopped one left off, in the tables of
     the last reset.
     """
 
     def __init__(self, spark: SparkSession, cfg: T.PipelineConfig,
-                 source: Callable[[SparkSession], DataFrame]):
+                 source: Callable[[SparkSession], DataFrame],
+                 resend_window: dt.timedelta | None = None):
         self.spark = spark
         self.cfg = T.current_generation(spark, cfg)
         self.source = source
+        self.resend_window = resend_window
         self._at: dt.datetime | None = None
         T.setup(spark, self.cfg)
         # An earlier process may have stopped halfway; with nothing landed there is nothing left.
@@ -44,7 +48,11 @@ class DailyRefresh:
         return self._at or dt.datetime.now(UTC)
 
     def land(self) -> None:
-        stages.land_messages(self.source(self.spark), self.cfg).awaitTermination()
+        messages = self.source(self.spark)
+        if self.resend_window is not None:
+            resend.land_first_sightings(messages, self.cfg, self.resend_window).awaitTermination()
+            messages = resend.first_sightings_stream(self.spark, self.cfg)
+        stages.land_messages(messages, self.cfg).awaitTermination()
         T.refresh(self.spark, self.cfg, "messages")
 
     def parse(self) -> None:

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quotelake.operators.messages import decode_envelope
+from quotelake.schemas import LANDED_SCHEMA
 from quotelake.sources.tables import PipelineConfig
 
 STATE_SCHEMA = StructType([StructField("digest", StringType()),
@@ -109,6 +110,18 @@ def land_first_sightings(messages: DataFrame, cfg: PipelineConfig,
     return writer.queryName(f"{cfg.env}-bronze-dedupe").trigger(availableNow=True).start()
 
 
+def first_sightings_stream(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
+    """The same messages as a stream, for landing them in the raw table.
+
+    Start it after ``land_first_sightings`` has ended: a batch may be written again until then.
+    """
+    schema = StructType([*LANDED_SCHEMA.fields, StructField("batch_id", LongType())])
+    landing = cfg.table_path("first_sightings")
+    (spark.createDataFrame([], schema).write.mode("ignore")
+     .partitionBy("batch_id", "year_month").parquet(landing))
+    return spark.readStream.schema(schema).parquet(landing)
+
+
 def read_first_sightings(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     """The messages landed by ``land_first_sightings``."""
     return spark.read.parquet(cfg.table_path("first_sightings"))

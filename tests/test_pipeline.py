@@ -48,11 +48,13 @@ GOLD = sorted([
     ("DDD", D("2024-01-04"), "null", "null", None)], key=repr)
 
 
-def _deliver(spark, folder: str, run: int) -> None:
+def _deliver(spark, folder: str, run: int, later: int = 0) -> None:
+    """Messages of one run; ``later`` moves their offsets and minutes, as when sent again."""
     rows = []
     for r, seq, symbol, date, close in FEED:
         if r != run:
             continue
+        seq += later
         body = {"Index": symbol, "Date": date, "Close": close, "Adj Close": close}
         value = json.dumps({k: v for k, v in body.items() if v is not None}).encode()
         stamp = dt.datetime(2024, 1, 31, tzinfo=UTC) + dt.timedelta(days=run, minutes=seq)
@@ -146,6 +148,22 @@ def test_quotes_of_an_interrupted_run_get_its_close(spark, folders):
     assert _history(job) == HISTORY and _gold(job) == GOLD
 
 
+def test_resent_quotes_stay_out_of_every_table(spark, folders):
+    topic, env_root = folders
+    job = DailyRefresh(spark, PipelineConfig(root=env_root, env="resent"),
+                       lambda s: read_message_folder(s, topic), resend_window=dt.timedelta(hours=72))
+    os.makedirs(topic)
+    job.run(T0)  # nothing has arrived yet
+    _deliver(spark, topic, 0)
+    job.run(T0)
+    history, gold = _history(job), _gold(job)
+    assert len(history) == 4 and len(gold) == 5
+    _deliver(spark, topic, 0, later=100)
+    job.run(T1)
+    assert _history(job) == history and _gold(job) == gold
+    assert job.table("messages").count() == 6
+
+
 def test_a_failed_stage_leaves_no_query_running(spark, folders, monkeypatch):
     topic, env_root = folders
     job = _job(spark, topic, env_root, "failed")
