@@ -71,6 +71,41 @@ def test_classes_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(expected.values()))
 
 
+def test_close_pairs_are_found_among_thousands_of_looser_copies(spark):
+    rng = random.Random(5)
+
+    def edited(words, changes):
+        words = list(words)
+        for place in rng.sample(range(len(words)), changes):
+            words[place] = rng.choice(WORDS)
+        return words
+
+    original = rng.sample(WORDS, 100)
+    texts = [edited(original, rng.choice([2, 3, 4, 5, 6, 8, 12])) for _ in range(2500)]
+    texts += [edited(words, 1) for words in texts[:150]]
+    bags = [near.bag(" ".join(words)) for words in texts]
+    assert all((counts == 1).all() for _, counts in bags)  # so plain Jaccard similarity applies
+    runs, column, texts_with = np.unique(np.concatenate([r for r, _ in bags]),
+                                         return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(bags)), [r.size for r, _ in bags])
+    common = texts_with[column] > 1
+    has = np.zeros((len(bags), int((texts_with > 1).sum())), dtype=np.float32)
+    has[row[common], (np.cumsum(texts_with > 1) - 1)[column[common]]] = 1
+    shared, sizes = has @ has.T, np.array([r.size for r, _ in bags])
+    linked = shared / (sizes[:, None] + sizes - shared) >= near.SIMILAR
+    expected = np.arange(len(bags))
+    while True:
+        smaller = np.where(linked | np.eye(len(bags), dtype=bool), expected, len(bags)).min(axis=1)
+        if (smaller == expected).all():
+            break
+        expected = smaller
+
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()}
+    assert got == dict(enumerate(expected.tolist()))
+
+
 def test_benchmark_items_match_brute_force(spark):
     rng = random.Random(4)
     items = [[rng.choice(WORDS) for _ in range(n)] for n in (5, 9, 20, 40, 150, 400)]
