@@ -13,7 +13,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -47,8 +48,8 @@ TEMPLATES = [
 ]
 MIN_COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+")
-# A notice takes at most this many times its template's words of the text.
-MOST_STRETCH = 2
+# A notice may take so many times its template's words of the text.
+STRETCHES = (1, 1.25, 2)
 SPAN_TYPE = ArrayType(StructType([
     StructField("license", StringType()), StructField("coverage", DoubleType()),
     StructField("start", IntegerType()), StructField("end", IntegerType())]))
@@ -107,48 +108,109 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
 class Template(NamedTuple):
     license: str
     words: list[str]
-    rare: set[str]  # its words that few texts contain
+    fixed: list[tuple[int, int]]  # stretches of words that must stand in the text as they are
+    by_length: list[str]          # all words, the longest first
+    spare: int                    # so many words may be missing
 
 
-def templates(texts: list[tuple[str, str]]) -> list[Template]:
-    parsed = [(name, WORD.findall(text.lower())) for name, text in texts]
-    return [Template(name, words, {w for w in words if len(w) > 4} or set(words))
-            for name, words in parsed]
+class Place(NamedTuple):
+    aligned: int
+    start: int
+    end: int
+    # What tells the license from others: the first fixed words, or else the whole place.
+    name_start: int
+    name_end: int
+    template: Template
 
 
-def places(words: list[str], template: Template) -> Iterator[tuple[int, int]]:
-    """Stretches of the text in which the template could lie: around its rare words."""
-    reach = MOST_STRETCH * len(template.words)
-    start = end = None
-    for i, word in enumerate(words):
-        if word in template.rare:
-            if end is not None and i - reach > end:
-                yield max(0, start - reach), min(len(words), end + reach)
-                start = None
-            start, end = i if start is None else start, i
-    if end is not None:
-        yield max(0, start - reach), min(len(words), end + reach)
+def templates(texts: list[tuple[str, str]]) -> list[Template]:
+    known = []
+    for license, text in texts:
+        words, fixed = [], []
+        for i, part in enumerate(re.split(r"[\[\]]", text.lower())):
+            found = WORD.findall(part)
+            if i % 2:
+                fixed.append((len(words), len(words) + len(found)))
+            words += found
+        spare = int(len(words) * (1 - MIN_COVERAGE) + 1e-9)
+        known.append(Template(license, words, fixed, sorted(words, key=len, reverse=True), spare))
+    return known
+
+
+def may_occur(template: Template, has: Callable[[str], bool]) -> bool:
+    missing = 0
+    for word in template.by_length:
+        missing += not has(word)
+        if missing > template.spare:
+            return False
+    return True
+
+
+def places(words: list[str], where: dict[str, list[int]], template: Template) -> Iterator[Place]:
+    """Every place of the text that covers the template.
+
+    Alignment starts from the template's fixed words.  Without any, it starts from its rarest
+    words, one more than may be missing, so that every covered place has one of them.
+    """
+    wanted = template.words
+    if template.fixed:
+        first, last = template.fixed[0]
+        starts = [(i, first, last) for i in where.get(wanted[first], [])
+                  if words[i:i + last - first] == wanted[first:last]]
+    else:
+        rarest = sorted(range(len(wanted)), key=lambda k: len(where.get(wanted[k], [])))
+        starts = [(i, k, k + 1) for k in rarest[:template.spare + 1]
+                  for i in where.get(wanted[k], [])]
+    for i, first, last in starts:
+        after = i + last - first
+        best: list[tuple[int, int]] = []
+        for stretch in STRETCHES:
+            low = max(0, i - int(first * stretch))
+            high = after + int((len(wanted) - last) * stretch)
+            pairs = ([(low + p, k) for p, k in align(words[low:i], wanted[:first])]
+                     + [(i + k, first + k) for k in range(last - first)]
+                     + [(after + p, last + k) for p, k in align(words[after:high], wanted[last:])])
+            at = {k: p for p, k in pairs}
+            if len(pairs) > len(best) and all(
+                    at.get(k, -1) == at.get(a, -2) + k - a for a, b in template.fixed
+                    for k in range(a, b)):
+                best = pairs
+            if len(best) == len(wanted):
+                break
+        if best and len(best) >= len(wanted) - template.spare:
+            start, end = best[0][0], best[-1][0] + 1
+            name = (i, after) if template.fixed else (start, end)
+            yield Place(len(best), start, end, *name, template)
 
 
 def find_notices(text: str | None, known: list[Template]) -> list[Notice]:
-    """The best notice of each license whose template is covered, with its span in code points."""
+    """All license notices of the text, with their spans in code points.
+
+    A notice whose name lies within a longer one is part of that one.
+    """
     lower = (text or "").lower()
-    likely = [t for t in known if any(w in lower for w in t.rare)]
+    has = cache(lower.__contains__)
+    likely = [t for t in known if may_occur(t, has)]
     if not likely:
         return []
     spots = [m.span() for m in WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in spots]
-    best: dict[str, Notice] = {}
-    for template in likely:
-        for first, last in places(words, template):
-            pairs = align(words[first:last], template.words)
-            coverage = len(pairs) / len(template.words)
-            if coverage >= MIN_COVERAGE and (template.license not in best
-                                             or coverage > best[template.license].coverage):
-                best[template.license] = Notice(
-                    template.license, coverage, spots[first + pairs[0][0]][0],
-                    spots[first + pairs[-1][0]][1])
-    return sorted(best.values(), key=lambda n: (n.start, n.license))
+    where: dict[str, list[int]] = {}
+    for i, word in enumerate(words):
+        where.setdefault(word, []).append(i)
+    found = {p[:5] + (p.template.license,): p for t in likely for p in places(words, where, t)}
+    kept: list[Place] = []
+    taken: dict[int, list[Place]] = {}  # by the words that a kept place spans
+    for place in sorted(found.values(), key=lambda p: (-p.aligned, p.end - p.start, p.start)):
+        license = place.template.license
+        rivals = [k for i in range(place.start, place.end) for k in taken.get(i, [])]
+        if not any(k.template.license == license
+                   or k.start <= place.name_start and place.name_end <= k.end for k in rivals):
+            kept.append(place)
+            for i in range(place.start, place.end):
+                taken.setdefault(i, []).append(place)
+    return sorted((Notice(p.template.license, p.aligned / len(p.template.words), spots[p.start][0],
+                          spots[p.end - 1][1]) for p in kept), key=lambda n: (n.start, n.license))
 
 
 def with_licenses(docs: DataFrame, texts: list[tuple[str, str]] = TEMPLATES,

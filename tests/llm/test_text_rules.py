@@ -77,6 +77,15 @@ def test_notices_survive_insertions(spark):
     assert [(n.license, n.start) for n in got[4]] == [("Apache-2.0", 6000)]
 
 
+def test_every_notice_of_a_text_is_found():
+    known = licenses.templates(licenses.TEMPLATES)
+    permission = dict((n, t) for n, t in licenses.TEMPLATES)["MIT"]
+    text = "\n".join(f"Part {i}, Copyright 20{i} Someone. {permission}." for i in range(10, 14))
+    found = licenses.find_notices(text, known)
+    assert [text[n.start:n.end] for n in found] == [permission] * 4
+    assert {n.license for n in found} == {"MIT"}
+
+
 def test_longest_rising_run_matches_brute_force():
     rng = random.Random(2)
     for _ in range(300):
