@@ -25,27 +25,94 @@ from pyspark.sql.types import (
 
 from quotelake.llm.tables import read_table
 
-# License identifiers and the words of their usual notices.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not "
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "provided that the following conditions are met: 1. Redistributions of source code must retain "
+    "the above copyright notice, this list of conditions and the following disclaimer. 2. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution.")
+
+# License identifiers and the words of their usual notices.  Words in brackets tell the license
+# from others and must stand in the text as they are.
+NOTICES = [
+    ("Apache-2.0", "Licensed under the [Apache License, Version 2.0] (the \"License\"); you may not "
      "use this file except in compliance with the License. You may obtain a copy of the License "
      "at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
+    ("Apache-2.0", "[Apache License Version 2.0], January 2004"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
      "software and associated documentation files (the \"Software\"), to deal in the Software "
      "without restriction, including without limitation the rights to use, copy, modify, merge, "
      "publish, distribute, sublicense, and/or sell copies of the Software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under "
-     "the terms of the GNU General Public License as published by the Free Software Foundation, "
-     "either version 3 of the License, or (at your option) any later version."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons "
-     "Attribution-NonCommercial 4.0 International License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without "
+     "[Attribution-NonCommercial 4.0] International License."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without "
      "modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", BSD_CONDITIONS),
+    ("BSD-3-Clause", BSD_CONDITIONS + " 3. Neither the name of the copyright holder nor the names of "
+     "its contributors may be used to [endorse or promote products] derived from this software "
+     "without specific prior written permission."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+     "or without fee is hereby granted."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+     "without fee is hereby granted, provided that the above copyright notice and this permission "
+     "notice appear in all copies."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. "
+     "2.0]. If a copy of the MPL was not distributed with this file, You can obtain one at"),
+    ("MPL-2.0", "[Mozilla Public License Version 2.0] 1. Definitions"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the [Boost Software License, Version 1.0]."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event "
+     "will the authors be held liable for any damages arising from the use of this software. "
+     "Permission is granted to anyone to use this software for any purpose"),
 ]
+# Names by which short notices call a license.
+NAMES = {
+    "Apache-1.1": ["Apache License, Version 1.1", "Apache License 1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0"],
+    "MIT": ["MIT License"], "ISC": ["ISC License"], "BSD": ["BSD License"], "Zlib": ["zlib License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0"],
+    "MPL-1.1": ["Mozilla Public License 1.1", "Mozilla Public License, version 1.1"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+    "Artistic-2.0": ["Artistic License 2.0"], "OFL-1.1": ["SIL Open Font License, Version 1.1"],
+    "CC0-1.0": ["CC0 1.0"],
+}
+GNU = [("GPL", "General", ["1", "2", "3"]), ("LGPL", "Lesser General", ["2.1", "3"]),
+       ("LGPL", "Library General", ["2"]), ("AGPL", "Affero General", ["3"])]
+CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+
+
+def all_notices() -> list[tuple[str, str]]:
+    # The second form is the end of a notice that offers a choice of licenses.
+    found = [(license, form.format(name)) for license, names in NAMES.items() for name in names
+             for form in ("Licensed under the [{}].", "or the [{}].")]
+    found.append(("MIT", "Released under the [MIT License]."))
+    for short, kind, versions in GNU:
+        for version in versions:
+            license = f"{short}-{version if '.' in version else version + '.0'}"
+            name = f"GNU {kind} Public License"
+            found += [
+                (license, f"This work is licensed under the [{name}, version {version}]."),
+                (license, f"Licensed under the [{name}, version {version}]."),
+                (license, f"Licensed under the [{name} v{version}]."),
+                (license, f"Licensed under the [{short}v{version}]."),
+                (license, f"[{name} Version {version}], Copyright (C) Free Software Foundation, Inc."),
+                (license, "you can redistribute it and/or modify it under the terms of the "
+                 f"[{name}] as published by the Free Software Foundation, either [version {version}] "
+                 "of the License, or (at your option) any later version.")]
+    for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        words = "-".join(CC_TERMS[t] for t in terms.split("-"))
+        for version in ("2.0", "2.5", "3.0", "4.0"):
+            found += [(f"CC-{terms}-{version}", f"Licensed under [CC {terms} {version}]."),
+                      (f"CC-{terms}-{version}", "This work is licensed under a Creative Commons "
+                       f"[{words} {version}] International License.")]
+    return found + NOTICES
+
+
+TEMPLATES = all_notices()
 MIN_COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+")
 # A notice may take so many times its template's words of the text.

@@ -77,6 +77,29 @@ def test_notices_survive_insertions(spark):
     assert [(n.license, n.start) for n in got[4]] == [("Apache-2.0", 6000)]
 
 
+def test_licenses_are_told_apart():
+    known = licenses.templates(licenses.TEMPLATES)
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms "
+           "of the GNU General Public License as published by the Free Software Foundation, either "
+           "version {} of the License, or (at your option) any later version.")
+    texts = dict((n, t) for n, t in licenses.TEMPLATES)
+    for text, expected in [
+            ("Released under the BSD License.", ["BSD"]),
+            ("Released under the MIT License.", ["MIT"]),
+            ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+            ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+            ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+            (gpl.format(2), ["GPL-2.0"]), (gpl.format(3), ["GPL-3.0"]),
+            ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+            ("Licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+            (texts["BSD-2-Clause"], ["BSD-2-Clause"]),
+            (texts["BSD-3-Clause"].replace("[", "").replace("]", ""), ["BSD-3-Clause"]),
+            (texts["ISC"], ["ISC"]), ("Licensed under the Mozilla Public License 2.0", ["MPL-2.0"]),
+            ("Licensed under the Apache License, Version 2.0 or the MIT License.",
+             ["Apache-2.0", "MIT"])]:
+        assert [n.license for n in licenses.find_notices(text, known)] == expected, text
+
+
 def test_every_notice_of_a_text_is_found():
     known = licenses.templates(licenses.TEMPLATES)
     permission = dict((n, t) for n, t in licenses.TEMPLATES)["MIT"]
