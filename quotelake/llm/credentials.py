@@ -26,8 +26,8 @@ NAMES = "(?i:password|passwd|secret|token|api_?key)"
 # Kind: pattern, group that holds the value, shortest value.  In the order in which kinds are listed.
 KINDS = {
     "assign": (NAMES + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
-    "access": ("AKIA[A-Z0-9]+", 0, 20),
-    "hex": ("[0-9a-f]+", 0, 24),
+    "access": ("AKIA[A-Z0-9]{16,}", 0, 20),
+    "hex": ("[0-9a-f]{24,}", 0, 24),
     "provider": (r"\b(?:gh[opsu]_[A-Za-z0-9]+|github_pat_\w+|xox[abprs]-[A-Za-z0-9-]+|AIza[\w-]+"
                  r"|[rs]k_live_[A-Za-z0-9]+|glpat-[\w-]+)", 0, 20),
     "private_key": ("-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
