@@ -12,7 +12,9 @@ Offsets count code points, ends are exclusive.  A null text has no spans.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -28,8 +30,14 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
-                  r"(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
+# Length of an account number (IBAN), without spaces, by country code.
+IBAN_LENGTHS = {code[:2]: int(code[2:]) for code in """
+    AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20
+    EG29 ES24 FI18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30
+    KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24
+    PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 ST25 SV28 TL23 TN24 TR26 UA29 VA22
+    VG24 XK20""".split()}
 LOCAL_PHONE = re.compile(r"(?<![\w+.])\(?0[0-9]{1,4}\)?[ -][0-9]{3,4}[ -]?[0-9]{3,4}(?![\w.])")
 
 # Order in which spans are listed.
@@ -67,8 +75,18 @@ def luhn_valid(digits: str) -> bool:
 def iban_valid(text: str) -> bool:
     """Country and check digits moved to the end, letters as 10 to 35: 1 modulo 97."""
     code = text.replace(" ", "")
-    return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) \
-        % 97 == 1
+    return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+
+
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers as long as their country says, in one piece or in groups of four."""
+    for start in IBAN_START.finditer(text):
+        groups, rest = divmod(IBAN_LENGTHS.get(start[1], 4) - 4, 4)
+        tail = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        end = groups and re.compile(f"(?: ?[A-Z0-9]{{4}}){{{groups}}}{tail}(?![A-Za-z0-9])").match(
+            text, start.end())
+        if end and iban_valid(text[start.start():end.end()]):
+            yield start.start(), end.end()
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -104,22 +122,36 @@ def confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 8 <= len(digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if iban_valid(m[0]):
-            yield "iban", *m.span()
+    for start, end in ibans(text):
+        yield "iban", start, end
     for m in LOCAL_PHONE.finditer(text):
         yield "local_phone", *m.span()
 
 
+class Covered:
+    """Finds out whether a stretch overlaps any of the given spans, by binary search."""
+
+    def __init__(self, spans: list[Span]):
+        ordered = sorted((s.start, s.end) for s in spans)
+        self.starts = [start for start, _ in ordered]
+        self.reach = list(accumulate((end for _, end in ordered), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.reach[before - 1] > start
+
+
 def find_spans(text: str | None) -> list[Span]:
-    """All reported spans of one text.  Spans of the added kinds never overlap a base span."""
+    """All reported spans of one text.  Spans of the added kinds overlap no span of another kind."""
     found: list[Span] = []
+    covered, covered_for = Covered(found), None
     for kind, start, end in confirmed(text or ""):
+        if kind not in BASE_KINDS and kind != covered_for:
+            covered, covered_for = Covered(found), kind
         near = text[max(0, start - CONTEXT_CHARS):start] + " " + text[end:end + CONTEXT_CHARS]
         words = set(re.findall(r"[a-z]+", near.lower()))
         score = min(1.0, BASE_SCORE[kind] + CONTEXT_GAIN * bool(words & {*CONTEXT_WORDS[kind]}))
-        if kind in BASE_KINDS or score >= MIN_SCORE and not any(
-                s.start < end and start < s.end for s in found):
+        if kind in BASE_KINDS or score >= MIN_SCORE and not covered.overlaps(start, end):
             found.append(Span(kind, start, end, score))
     return found
 
