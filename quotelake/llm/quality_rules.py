@@ -26,7 +26,7 @@ SEPARATORS = ("|", ">", "»", "•", "·")
 BOILERPLATE = re.compile(
     r"all rights reserved|terms of (?:use|service)|privacy policy|cookie|javascript"
     r"|lorem ipsum|subscribe to our|sign up for|click here|powered by", re.IGNORECASE)
-LONGEST_NOTICE = 40  # words; a longer line that mentions a notice is prose about it
+NOTICE_WORDS = 8  # a line with more words than this for each notice it mentions is prose about them
 RULES = ["punctuation", "navigation", "boilerplate"]
 
 COLUMNS = {"n_words": "bigint", "word_chars": "bigint", "n_symbols": "bigint",
@@ -45,7 +45,7 @@ def broken_rule(line: str, n_words: int) -> str | None:
     marks = sum(line.count(c) for c in SYMBOLS) + line.count("!!")
     if marks >= 3 and 4 * marks >= n_words:
         return "punctuation"
-    if n_words <= LONGEST_NOTICE and BOILERPLATE.search(line):
+    if n_words <= NOTICE_WORDS * len(BOILERPLATE.findall(line)):
         return "boilerplate"
     return None
 
