@@ -12,18 +12,15 @@ def fold(doc_id: str, folds: int) -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int,
-                   most: int, most_chars: int) -> list[tuple[str, int]]:
+                   most: int) -> list[tuple[str, int]]:
     """At most ``most`` (text, label) pairs outside the held-out fold, in a fixed random order.
 
-    Of a text longer than ``most_chars`` only a span of that length, at a place drawn by its
-    id, is used for fitting.  Rows with a null id, text or label teach nothing and are skipped.
+    Texts come whole.  Rows with a null id, text or label teach nothing and are skipped.
     """
     usable = (labels.where(F.col(label).isin(0, 1) & (fold("doc_id", folds) != held_out))
               .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    spare = F.greatest(F.length("text") - most_chars, F.lit(0)) + 1
     texts = (docs.select("doc_id", "text").where("text IS NOT NULL").join(usable, "doc_id")
-             .select("doc_id", "label", F.substring("text", (F.pmod(
-                 F.xxhash64("doc_id"), spare) + 1).cast("int"), F.lit(most_chars)).alias("text"))
+             .select("doc_id", "label", "text")
              .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most))
     return [(r.text, r.label) for r in texts.collect()]

@@ -22,7 +22,6 @@ from quotelake.llm.tables import read_table
 FOLDS, HELD_OUT = 5, 0
 THRESHOLD = 0.3
 MAX_LABELLED = 3_000       # rows used for fitting
-MAX_CHARS = 4_000          # characters of each used for fitting
 WIDTH = 6                  # bytes under a filter
 FILTERS = 16
 CHUNK, STRIDE = 512, 384
@@ -148,7 +147,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text",
 
 def fit_on(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on labelled documents outside the held-out fold."""
-    return fit(labelled_texts(docs, labels, "quality", FOLDS, HELD_OUT, MAX_LABELLED, MAX_CHARS))
+    return fit(labelled_texts(docs, labels, "quality", FOLDS, HELD_OUT, MAX_LABELLED))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

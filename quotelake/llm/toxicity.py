@@ -22,7 +22,6 @@ from quotelake.llm.tables import read_table
 FOLDS, HELD_OUT = 4, 2
 THRESHOLD = 0.3
 MAX_LABELLED = 6_000       # rows used for fitting
-MAX_CHARS = 6_000          # characters of each used for fitting
 NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
 DIMENSIONS = 4
@@ -129,7 +128,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the labelled documents outside the held-out fold, then score all documents."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels")
-    model = fit(labelled_texts(docs, labels, "toxic", FOLDS, HELD_OUT, MAX_LABELLED, MAX_CHARS))
+    model = fit(labelled_texts(docs, labels, "toxic", FOLDS, HELD_OUT, MAX_LABELLED))
     return score_toxicity(docs, model).select(
         "doc_id", (fold("doc_id", FOLDS) == HELD_OUT).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
