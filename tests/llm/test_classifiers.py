@@ -61,6 +61,6 @@ def test_samples_are_bounded_and_skip_nulls(spark, most):
                                  "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(50)] + [(None, 1), (3, None)],
                                    "doc_id long, toxic int")
-    got = labelled_texts(docs, labels, "toxic", 4, 2, most, 100)
-    assert len(got) <= most and all(len(t) <= 100 and y in (0, 1) for t, y in got)
+    got = labelled_texts(docs, labels, "toxic", 4, 2, most)
+    assert len(got) <= most and all(len(t) >= 300 and y in (0, 1) for t, y in got)
     assert most < 1000 or len(got) > 40

@@ -31,6 +31,29 @@ def test_validators_and_context(spark):
         "", "", "", "", "ip:0:17"]
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Made-up account numbers; the words after them could belong to one.
+    text = "ES91 2100 0418 4502 0005 1332 BIC ABCD, XX91 2100 0418 4502 or DE89370400440532013000."
+    assert [text[s.start:s.end] for s in pii.find_spans(text) if s.kind == "iban"] == [
+        "ES91 2100 0418 4502 0005 1332", "DE89370400440532013000"]
+
+
+def test_added_kinds_overlap_no_other_span():
+    lines = "call 020 555 0100 or +31 020 555 0100\n"  # made-up numbers
+    spans = pii.find_spans(lines * 3000)
+    assert len(spans) == 6000
+    ordered = sorted((s.start, s.end) for s in spans)
+    assert all(a[1] <= b[0] for a, b in zip(ordered, ordered[1:]))
+
+
+def test_prose_about_site_notices_stays():
+    prose = "\n".join(f"In chapter {i} the author of this book tells how {word} changed the way people {i} read news."
+                      for i, word in enumerate(["a cookie", "JavaScript", "sites powered by ads"] * 2))
+    assert quality_rules.judge(prose)["lines_boilerplate"] == 0
+    notices = "We use cookies, see our privacy policy.\nPowered by a web shop. All rights reserved."
+    assert quality_rules.judge(notices)["lines_boilerplate"] == 2
+
+
 def test_masking_keeps_the_rest_of_the_text():
     assert pii.redacted("write to a.b@example.com now") == "write to <email> now"
     assert pii.redacted(None) is None and pii.redacted("plain") == "plain"
