@@ -16,8 +16,9 @@ QUOTE_JSON_DDL = ", ".join(f"`{name}` STRING" for name in WIRE_FIELDS)
 QUOTE_STRUCT = ", ".join(f"`{name}`: STRING" for name in WIRE_FIELDS)
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# year-month-day with one- or two-digit month and day, optionally followed by a time part
-LENIENT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ].*)?$"
+# year-month-day with one- or two-digit month and day, optionally followed by a time of day
+LENIENT_DATE_PATTERN = (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
+                        r" ?(Z|UTC|[+-][0-9]{2}:?[0-9]{2})?)?$")
 
 
 def _col(c: Column | str) -> Column:
@@ -34,41 +35,67 @@ def decode_quote(value: Column | str) -> Column:
     """Parse a message body with the fixed quote schema.
 
     Members bind by exact, case-sensitive name; other members are ignored.
-    Text that is not one JSON object gives NULL in every field.
+    Text that is not one JSON object gives NULL instead of a struct.
     """
     raw = _col(value).cast("string")
-    # As the only element of a list, the object cannot be followed by other text.
-    listed = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), f"array<struct<{QUOTE_STRUCT}>>",
-                         STRICT_JSON)
-    # As a lambda's argument the list is parsed once, though it is used twice.
+    # The parser stops at the first value and ignores what follows.  So the body is read as the
+    # first of two list elements: if the second is the mark, nothing else stood around the body.
+    # The mark is a hash of the body, which a body cannot contain by accident.
+    mark = F.hex(F.xxhash64(raw))
+    listed = F.from_json(F.concat(F.lit("["), raw, F.lit(',{"Index":"'), mark, F.lit('"}]')),
+                         f"array<struct<{QUOTE_STRUCT}>>", STRICT_JSON)
+    # As a lambda's argument the list is parsed once, though it is used several times.
     return F.transform(F.array(listed), lambda found: F.when(
-        F.size(found) == 1, F.get(found, F.lit(0))))[0]
+        (F.size(found) == 2) & (F.get(found, F.lit(1))["Index"] == mark), F.get(found, F.lit(0))))[0]
 
 
-# Spark renders a bare JSON number of 1e7 or more (or below 1e-3) in E notation.
-_E_NOTATION = r"^-?[0-9]+([.][0-9]+)?E-?[0-9]+$"
+NUMBER = r"-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?"
+LARGEST_EXPONENT = 400  # a larger one is beyond any DOUBLE; such text stays as it was sent
 
 
-def _plain_number(field: Column, raw: Column, wire: str) -> Column:
-    """Shortest plain decimal text for a member sent as a bare number in E notation.
+def _bare(names: str) -> str:
+    """Pattern of a member with one of these names whose value is a bare number (group 1)."""
+    return f'"(?:{names})"\\s*:\\s*({NUMBER})'
 
-    Only texts in E notation whose member is unquoted in the raw JSON are
-    rewritten, so the rare branch costs nothing on ordinary rows.
+
+def plain_number(number: Column) -> Column:
+    """The shortest decimal text of a JSON number: all its digits, no exponent, no spare zeros."""
+    whole = F.regexp_extract(number, r"^-?([0-9]+)", 1)
+    part = F.regexp_extract(number, r"[.]([0-9]+)", 1)
+    power = F.coalesce(F.regexp_extract(number, r"[eE][+]?(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    digits, point = F.concat(whole, part), F.length(whole) + power
+    # Zeros on both sides, so that the point always falls between two digits.
+    left = F.greatest(-point, F.lit(0)) + 1
+    padded = F.concat(F.repeat(F.lit("0"), left), digits,
+                      F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0))))
+    text = F.concat(F.substring(padded, F.lit(1), left + point), F.lit("."),
+                    F.substring(padded, left + point + 1, F.length(padded)))
+    trimmed = F.regexp_replace(F.regexp_replace(text, "^0+(?=[0-9])", ""), "[.]?0*$", "")
+    trimmed = F.when(text.rlike("^0*[.]0*$"), F.lit("0")).otherwise(trimmed)
+    signed = F.when(number.startswith("-") & (trimmed != "0"), F.concat(F.lit("-"), trimmed)).otherwise(trimmed)
+    return F.when(F.abs(power) <= LARGEST_EXPONENT, signed).otherwise(number)
+
+
+def _as_sent(field: Column, raw: Column, wire: str) -> Column:
+    """A member's text; one that was sent as a bare number gets its shortest decimal text.
+
+    The parser turns bare numbers into a DOUBLE's text, so their digits are read from the body.
     """
-    bare = raw.rlike('"' + re.escape(wire) + r'"[ ]*:[ ]*-?[0-9]')
-    plain = F.regexp_replace(F.regexp_replace(
-        field.try_cast("decimal(38,18)").cast("string"), "0+$", ""), "[.]$", "")
-    return F.when(field.rlike(_E_NOTATION) & bare, F.coalesce(plain, field)).otherwise(field)
+    sent = F.regexp_extract(raw, _bare(re.escape(wire)), 1)
+    same = sent.try_cast("double") == field.try_cast("double")
+    return F.when(field.rlike(f"^{NUMBER}$") & same, plain_number(sent)).otherwise(field)
 
 
 def parsed_bodies(messages, *keep: str, value: str = "value"):
-    """``keep`` columns plus the body text (``__raw``) and its parsed struct (``__body``)."""
+    """``keep`` columns, the parsed struct (``__body``) and the body text (``__raw``), the latter
+    only where a quote field is a bare number and NULL elsewhere."""
     raw = F.col(value).cast("string")
-    return messages.select(*keep, raw.alias("__raw"), decode_quote(raw).alias("__body"))
+    bare = F.when(raw.rlike(_bare("|".join(WIRE_FIELDS))), raw)
+    return messages.select(*keep, bare.alias("__raw"), decode_quote(raw).alias("__body"))
 
 
 def quote_fields(raw: Column | str, parsed: Column | str) -> list[Column]:
-    """The eight quote columns from a body text and its parsed struct."""
+    """The eight quote columns from a parsed struct and the body text, as ``parsed_bodies`` gives them."""
     raw, parsed = _col(raw), _col(parsed)
     cols = []
     for wire, name in zip(WIRE_FIELDS, QUOTE_COLUMNS):
@@ -76,7 +103,7 @@ def quote_fields(raw: Column | str, parsed: Column | str) -> list[Column]:
         if name == "trade_date":
             field = lenient_date(field)
         else:
-            field = _plain_number(field, raw, wire)
+            field = F.when(raw.isNull(), field).otherwise(_as_sent(field, raw, wire))
         cols.append(field.alias(name))
     return cols
 
@@ -94,12 +121,13 @@ def quote_columns(value: Column | str) -> list[Column]:
 
 def is_json_object(value: Column | str) -> Column:
     """True when the text is one JSON object (NULL, empty, arrays and bad text are not)."""
-    return F.json_object_keys(_col(value).cast("string")).isNotNull()
+    return decode_quote(value).isNotNull()
 
 
 def member_names(value: Column | str) -> Column:
     """The distinct top-level member names of a JSON object, NULL for anything else."""
-    return F.array_distinct(F.json_object_keys(_col(value).cast("string")))
+    text = _col(value).cast("string")
+    return F.when(is_json_object(text), F.array_distinct(F.json_object_keys(text)))
 
 
 def encode_quote(*, symbol: Column | str = "symbol", trade_date: Column | str = "trade_date",

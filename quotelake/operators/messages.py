@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.json_codec import (is_json_object, member_names, parsed_bodies,
-                                           quote_fields)
+from quotelake.functions.json_codec import member_names, parsed_bodies, quote_fields
 from quotelake.functions.prices import to_number
 from quotelake.functions.symbols import canonical_symbol
 from quotelake.functions.timeutil import utc_year_month
@@ -117,7 +116,7 @@ def symbol_variants(parsed: DataFrame) -> DataFrame:
 def quarantine_reasons(messages: DataFrame) -> DataFrame:
     """Each message with its first failed check (NULL when usable) and the quote columns."""
     parsed = parsed_bodies(messages, "partition", "offset", "timestamp").select(
-        "partition", "offset", "timestamp", is_json_object("__raw").alias("__object"),
+        "partition", "offset", "timestamp", F.col("__body").isNotNull().alias("__object"),
         *quote_fields("__raw", "__body"))
     reason = (F.when(~F.col("__object"), F.lit("not_json"))
               .when(F.col("symbol").isNull() | (F.trim("symbol") == ""), F.lit("no_symbol"))
