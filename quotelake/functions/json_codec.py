@@ -81,9 +81,13 @@ def _as_sent(field: Column, raw: Column, wire: str) -> Column:
 
     The parser turns bare numbers into a DOUBLE's text, so their digits are read from the body.
     """
-    sent = F.regexp_extract(raw, _bare(re.escape(wire)), 1)
-    same = sent.try_cast("double") == field.try_cast("double")
-    return F.when(field.rlike(f"^{NUMBER}$") & same, plain_number(sent)).otherwise(field)
+    def text(field: Column) -> Column:
+        sent = F.regexp_extract(raw, _bare(re.escape(wire)), 1)
+        same = sent.try_cast("double") == field.try_cast("double")
+        return F.when(field.rlike(f"^{NUMBER}$") & same, plain_number(sent)).otherwise(field)
+
+    # In a lambda, this rare case stays out of the code generated for every row.
+    return F.transform(F.array(field), text)[0]
 
 
 def parsed_bodies(messages, *keep: str, value: str = "value"):

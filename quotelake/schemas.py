@@ -35,6 +35,10 @@ MESSAGE_SCHEMA = StructType([
     StructField("timestampType", IntegerType()),
 ])
 
+# Stored tables end in ``part``, the number of the batch that wrote a row: a batch processed again
+# replaces its own part.  Rows that were there when the tables were last rewritten are in part -1.
+PART = StructField("part", LongType())
+
 # The raw landing table: message columns decoded to text plus the month partition.
 LANDED_SCHEMA = StructType([
     StructField("key", StringType()),
@@ -45,6 +49,7 @@ LANDED_SCHEMA = StructType([
     StructField("timestamp", TimestampType()),
     StructField("timestampType", IntegerType()),
     StructField("year_month", StringType()),
+    PART,
 ])
 
 # Parsed quotes as stored: the message's position and time, then the eight fields.
@@ -53,7 +58,7 @@ PARSED_SCHEMA = StructType(
      StructField("timestamp", TimestampType()),
      StructField("symbol", StringType()), StructField("trade_date", DateType())]
     + [StructField(c, StringType()) for c in ["open", "high", "low", "close", "adj_close",
-                                              "volume"]])
+                                              "volume"]] + [PART])
 
 QUOTE_SCHEMA = StructType(
     [StructField("symbol", StringType()), StructField("trade_date", DateType())]
@@ -79,13 +84,17 @@ VERSION_SCHEMA = StructType([
     StructField("adj_close", StringType()),
     StructField("valid_from", TimestampType()),
     StructField("batch_id", LongType()),
+    PART,
 ])
 
 SNAPSHOT_COLUMNS = ["symbol", "close", "adj_close"]
+# Snapshots as stored: the newest and the one before, in two slots that take turns.
 SNAPSHOT_SCHEMA = StructType([
     StructField("symbol", StringType()),
     StructField("close", StringType()),
     StructField("adj_close", StringType()),
+    StructField("batch_id", LongType()),
+    StructField("slot", LongType()),
 ])
 
 ENRICHED_COLUMNS = ["symbol", "trade_date", "close", "adj_close", "latest_close",
@@ -97,6 +106,7 @@ ENRICHED_SCHEMA = StructType([
     StructField("adj_close", StringType()),
     StructField("latest_close", StringType()),
     StructField("latest_adj_close", StringType()),
+    PART,
 ])
 
 GOLD_COLUMNS = ENRICHED_COLUMNS + ["close_diff"]

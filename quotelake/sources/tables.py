@@ -1,14 +1,19 @@
 """Where an environment keeps its tables and checkpoints, and their catalog entries.
 
-Tables are Parquet folders under one root; the catalog exposes them as
-``<env>_<layer>.<name>`` so that users can query them with SQL.  Library jobs
-read the folders with fixed schemas and never infer them.
+Tables are folders under one root, in the environment's table format; the catalog exposes them
+as ``<env>_<layer>.<name>`` so that users can query them with SQL.  Library jobs read the folders
+with fixed schemas and never infer them.
+
+A set of tables with the checkpoints of the streams between them is a *generation*.  A reset starts
+an empty one; ``rewrite`` copies all rows to a new one, in few files or another format.  Folders that
+are no longer used stay on storage, and ``retired_folders`` lists them for the operator.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,38 +24,52 @@ from quotelake import schemas as S
 
 LAYERS = ("bronze", "silver", "gold")
 
-# Stored tables: name -> (layer, schema, partition column)
+# Stored tables: name -> (layer, schema, partition columns)
 TABLES = {
-    "messages": ("bronze", S.LANDED_SCHEMA, "year_month"),
-    "quotes": ("silver", S.PARSED_SCHEMA, None),
-    "close_versions": ("silver", S.VERSION_SCHEMA, "batch_id"),
-    "current_close": ("silver", S.SNAPSHOT_SCHEMA, None),
-    "enriched_quotes": ("silver", S.ENRICHED_SCHEMA, None),
+    "messages": ("bronze", S.LANDED_SCHEMA, ["year_month", "part"]),
+    "quotes": ("silver", S.PARSED_SCHEMA, ["part"]),
+    "close_versions": ("silver", S.VERSION_SCHEMA, ["part"]),
+    "close_snapshots": ("silver", S.SNAPSHOT_SCHEMA, ["slot"]),
+    "enriched_quotes": ("silver", S.ENRICHED_SCHEMA, ["part"]),
 }
 
-# One row per reset of an environment: the generation of tables it started.
-GENERATION_SCHEMA = StructType([StructField("number", LongType()),
-                                StructField("generation", StringType())])
+# One row per generation after the first, in the order they were started.
+GENERATION_SCHEMA = StructType([
+    StructField("number", LongType()), StructField("generation", StringType()),
+    StructField("landing", StringType()), StructField("table_format", StringType()),
+    StructField("first_batch", LongType())])
+# One row per folder that a reset or rewrite left behind; ``rows`` is NULL for checkpoints.
+RETIRED_SCHEMA = StructType([
+    StructField("generation", LongType()), StructField("kind", StringType()),
+    StructField("name", StringType()), StructField("path", StringType()),
+    StructField("rows", LongType())])
 
 
 @dataclass(frozen=True)
 class PipelineConfig:
     """Locations of one environment (dev, prod, ...) below a shared ``root``.
 
-    ``generation`` names a set of tables and checkpoints; a reset starts a new
-    generation instead of deleting the old one in place, and records it below
-    ``root`` so that later runs follow (see ``current_generation``).
+    ``table_format`` is the format of a new environment's tables.  The other fields follow the
+    register of generations below ``root`` (see ``current_generation``): ``generation`` names the
+    tables and the checkpoints of the streams between them, ``landing`` the position in the topic,
+    and ``first_batch`` the number that those streams count their batches from.
     """
 
     root: str
     env: str = "dev"
     generation: str = "g0"
+    landing: str = "l0"
     topic: str = "index-quotes"
     table_format: str = "parquet"
+    first_batch: int = 0
+
+    @property
+    def home(self) -> str:
+        return os.path.join(self.root, self.env)
 
     @property
     def base(self) -> str:
-        return os.path.join(self.root, self.env, self.generation)
+        return os.path.join(self.home, self.generation)
 
     def table_path(self, name: str) -> str:
         return os.path.join(self.base, "tables", name)
@@ -58,6 +77,9 @@ class PipelineConfig:
     def checkpoint(self, name: str) -> str:
         return os.path.join(self.base, "checkpoints", name)
 
+    def landing_path(self, name: str) -> str:
+        return os.path.join(self.home, "landing", self.landing, name)
+
     def schema_name(self, layer: str) -> str:
         return f"{self.env}_{layer}"
 
@@ -65,25 +87,46 @@ class PipelineConfig:
         layer = TABLES[name][0] if name in TABLES else VIEWS[name][0]
         return f"{self.schema_name(layer)}.{name}"
 
-    def next_generation(self) -> "PipelineConfig":
-        return replace(self, generation=f"g{uuid.uuid4().hex[:10]}")
-
 
 def read_stored(spark: SparkSession, cfg: PipelineConfig, name: str) -> DataFrame:
     """A stored table read by path with its fixed schema."""
-    return spark.read.schema(TABLES[name][1]).parquet(cfg.table_path(name))
+    return spark.read.schema(TABLES[name][1]).format(cfg.table_format).load(cfg.table_path(name))
+
+
+def read_stored_stream(spark: SparkSession, cfg: PipelineConfig, name: str) -> DataFrame:
+    """A stored table as a stream of newly written rows."""
+    return (spark.readStream.schema(TABLES[name][1]).format(cfg.table_format)
+            .load(cfg.table_path(name)))
+
+
+def write_part(df: DataFrame, cfg: PipelineConfig, name: str) -> None:
+    """Write rows to the partitions they name, replacing what those held.
 
+    Every batch has partitions of its own, so a batch written twice adds nothing.
+    """
+    _, schema, partitions = TABLES[name]
+    (df.select(*schema.fieldNames()).write.mode("overwrite").format(cfg.table_format)
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).save(cfg.table_path(name)))
+
+
+def _register(spark: SparkSession, cfg: PipelineConfig, name: str, schema: StructType) -> DataFrame:
+    path = os.path.join(cfg.home, name)
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
-def _generations(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
-    path = os.path.join(cfg.root, cfg.env, "generations")
-    spark.createDataFrame([], GENERATION_SCHEMA).write.mode("ignore").parquet(path)
-    return spark.read.schema(GENERATION_SCHEMA).parquet(path)
+
+def _append(spark: SparkSession, cfg: PipelineConfig, name: str, schema: StructType, rows: list) -> None:
+    (spark.createDataFrame(rows, schema).coalesce(1).write.mode("append")
+     .parquet(os.path.join(cfg.home, name)))
 
 
 def current_generation(spark: SparkSession, cfg: PipelineConfig) -> PipelineConfig:
-    """The configuration with the generation of the last reset, unchanged if there was none."""
-    last = _generations(spark, cfg).orderBy(F.desc("number")).first()
-    return replace(cfg, generation=last["generation"]) if last else cfg
+    """The configuration of the last reset or rewrite, unchanged if there was none."""
+    last = (_register(spark, cfg, "generations", GENERATION_SCHEMA).orderBy(F.desc("number")).first())
+    if last is None:
+        return cfg
+    return replace(cfg, generation=last["generation"], landing=last["landing"],
+                   table_format=last["table_format"], first_batch=last["first_batch"])
 
 
 def ensure_layers(spark: SparkSession, cfg: PipelineConfig) -> None:
@@ -98,38 +141,28 @@ def _ddl(schema: StructType) -> str:
 
 def ensure_table(spark: SparkSession, cfg: PipelineConfig, name: str) -> None:
     """Create an empty typed table unless it exists, and register it in the catalog."""
-    layer, schema, partition = TABLES[name]
-    writer = spark.createDataFrame([], schema).write.mode("ignore").format(cfg.table_format)
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.save(cfg.table_path(name))
-    parts = f" PARTITIONED BY (`{partition}`)" if partition else ""
+    _, schema, partitions = TABLES[name]
+    (spark.createDataFrame([], schema).write.mode("ignore").format(cfg.table_format)
+     .partitionBy(*partitions).save(cfg.table_path(name)))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {cfg.qualified(name)} ({_ddl(schema)}) "
-              f"USING {cfg.table_format}{parts} LOCATION '{cfg.table_path(name)}'")
+              f"USING {cfg.table_format} PARTITIONED BY ({', '.join(partitions)}) "
+              f"LOCATION '{cfg.table_path(name)}'")
 
 
-def refresh(spark: SparkSession, cfg: PipelineConfig, name: str,
-            partition_value: str | int | None = None) -> None:
+def refresh(spark: SparkSession, cfg: PipelineConfig, name: str, part: int | None = None) -> None:
     """Make the catalog see files written to a table's folder since it last listed it.
 
-    With ``partition_value`` only that partition is registered; otherwise a
-    partitioned table is scanned for new partitions.
+    With ``part`` only that partition is registered; otherwise the folder is scanned for new ones.
     """
-    column = TABLES[name][2]
-    if column and partition_value is not None:
-        literal = partition_value if isinstance(partition_value, int) else f"'{partition_value}'"
+    partitions = TABLES[name][2]
+    if part is not None and len(partitions) == 1:
         spark.sql(f"ALTER TABLE {cfg.qualified(name)} ADD IF NOT EXISTS "
-                  f"PARTITION (`{column}` = {literal})")
-    elif column:
+                  f"PARTITION ({partitions[0]} = {part})")
+    else:
         spark.sql(f"MSCK REPAIR TABLE {cfg.qualified(name)}")
     spark.catalog.refreshTable(cfg.qualified(name))
 
 
-def replace_table(df: DataFrame, cfg: PipelineConfig, name: str) -> None:
-    """Replace a whole table with a query result (the query must not read that table)."""
-    df.write.mode("overwrite").parquet(cfg.table_path(name))
-
-
 # Catalog views: name -> (layer, SQL over the catalog tables of the environment)
 def _history_sql(cfg: PipelineConfig) -> str:
     return f"""
@@ -140,6 +173,13 @@ FROM (SELECT *, CASE WHEN symbol IS NOT NULL
       FROM {cfg.qualified('close_versions')})"""
 
 
+def _current_sql(cfg: PipelineConfig) -> str:
+    snapshots = cfg.qualified("close_snapshots")
+    return f"""
+SELECT symbol, close, adj_close FROM {snapshots}
+WHERE batch_id = (SELECT max(batch_id) FROM {snapshots})"""
+
+
 def _gold_sql(cfg: PipelineConfig) -> str:
     from quotelake.functions.prices import NUMBER_PATTERN
 
@@ -153,6 +193,7 @@ FROM {cfg.qualified('enriched_quotes')}"""
 
 VIEWS = {
     "close_history": ("silver", _history_sql),
+    "current_close": ("silver", _current_sql),
     "close_diff": ("gold", _gold_sql),
 }
 
@@ -172,21 +213,87 @@ def setup(spark: SparkSession, cfg: PipelineConfig) -> None:
         publish_view(spark, cfg, name)
 
 
+def read_current_close(spark: SparkSession, cfg: PipelineConfig, before: int | None = None) -> DataFrame:
+    """The newest snapshot (of those written before a batch), empty if there is none."""
+    snapshots = read_stored(spark, cfg, "close_snapshots")
+    if before is not None:
+        snapshots = snapshots.where(F.col("batch_id") < before)
+    newest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.where(F.col("batch_id") == F.lit(newest).cast("long")).select(*S.SNAPSHOT_COLUMNS)
+
+
+def _retire(spark: SparkSession, cfg: PipelineConfig, with_landing: bool) -> int:
+    """Note the folders of the current generation as no longer used; returns its number."""
+    last = _register(spark, cfg, "generations", GENERATION_SCHEMA).agg(F.max("number")).first()[0]
+    number = last or 1
+    rows = []
+    for name in TABLES:
+        held = (read_current_close(spark, cfg) if name == "close_snapshots"
+                else read_stored(spark, cfg, name)).count()
+        rows.append((number, "table", name, cfg.table_path(name), held))
+    rows.append((number, "checkpoints", "streams", cfg.checkpoint("").rstrip("/"), None))
+    if with_landing:
+        rows.append((number, "checkpoints", "topic", cfg.landing_path("").rstrip("/"), None))
+    _append(spark, cfg, "retired", RETIRED_SCHEMA, rows)
+    return number
+
+
+def _switch(spark: SparkSession, old: PipelineConfig, new: PipelineConfig, number: int) -> None:
+    """Record a new generation and let the catalog's tables and views follow it."""
+    _append(spark, new, "generations", GENERATION_SCHEMA,
+            [(number, new.generation, new.landing, new.table_format, new.first_batch)])
+    for name in TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS {old.qualified(name)}")
+    setup(spark, new)
+
+
+def _new_name(kind: str) -> str:
+    return f"{kind}{uuid.uuid4().hex[:10]}"
+
+
 def reset(spark: SparkSession, cfg: PipelineConfig) -> PipelineConfig:
     """Drop the five tables and start from empty tables and fresh checkpoints.
 
-    The catalog tables are dropped and recreated (not truncated) over the
-    folders of a new generation, whose checkpoints do not exist yet, so the
-    next run reprocesses the whole backlog of the topic.  The topic itself is
-    not touched.  Folders of the old generation are left for the operator to
-    archive or remove.  Returns the configuration to use from now on, which later
-    processes find through ``current_generation``.
+    The next run reprocesses the whole backlog of the topic, which is not touched.  Folders of
+    the old generation are left for the operator to archive or remove.  Returns the configuration
+    to use from now on, which later processes find through ``current_generation``.
     """
-    for name in TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS {cfg.qualified(name)}")
-    fresh = cfg.next_generation()
-    number = _generations(spark, cfg).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
-    (spark.createDataFrame([(number, fresh.generation)], GENERATION_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(os.path.join(cfg.root, cfg.env, "generations")))
-    setup(spark, fresh)
+    cfg = current_generation(spark, cfg)
+    number = _retire(spark, cfg, with_landing=True) + 1
+    fresh = replace(cfg, generation=_new_name("g"), landing=_new_name("l"), first_batch=0)
+    _switch(spark, cfg, fresh, number)
     return fresh
+
+
+def rewrite(spark: SparkSession, cfg: PipelineConfig, skip_stored: Callable[[PipelineConfig], None],
+            table_format: str | None = None) -> PipelineConfig:
+    """Copy all tables to a new generation, in few large files and, if given, another format.
+
+    Rows, column types and the month partitions stay.  The position in the topic stays, too, and
+    ``skip_stored`` moves the streams between the tables past the copied rows, so the next run
+    takes new messages only.  A rewrite that stops halfway has changed nothing.
+    """
+    cfg = current_generation(spark, cfg)
+    last = read_stored(spark, cfg, "close_versions").agg(F.max("batch_id")).first()[0]
+    new = replace(cfg, generation=_new_name("g"), table_format=table_format or cfg.table_format,
+                  first_batch=max(last or 0, cfg.first_batch))
+    for name, (_, _, partitions) in TABLES.items():
+        rows = read_stored(spark, cfg, name)
+        if "part" in partitions:
+            rows = rows.withColumn("part", F.lit(-1).cast("long"))
+        # Small files are merged and large ones cut by their size.
+        write_part(rows.hint("rebalance", *partitions), new, name)
+    skip_stored(new)
+    number = _retire(spark, cfg, with_landing=False) + 1
+    _switch(spark, cfg, new, number)
+    for name in TABLES:
+        refresh(spark, new, name)
+    return new
+
+
+def retired_folders(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
+    """Folders that no run uses any more: generation, kind, name, path, rows.
+
+    Generations count from 1.  ``rows`` is what a table held when it was left behind.
+    """
+    return _register(spark, cfg, "retired", RETIRED_SCHEMA)

@@ -3,109 +3,140 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from quotelake.functions.timeutil import from_micros, to_micros
+from quotelake.schemas import PART
 from quotelake.sources import tables as T
-from quotelake.streaming import resend, stages
+from quotelake.streaming import stages
 
 UTC = dt.timezone.utc
+RUN_SCHEMA = StructType([StructField("number", LongType()), StructField("at_us", LongType()),
+                         StructField("finished", BooleanType())])
+
+
+class RunLog:
+    """The last run that landed messages: its instant, and whether all its stages were finished.
+
+    Two slots take turns, so a process that dies while it writes one leaves the other.
+    """
+
+    def __init__(self, spark: SparkSession, cfg: T.PipelineConfig):
+        self.spark, self.folder = spark, os.path.join(cfg.base, "runs")
+        for slot in range(2):
+            spark.createDataFrame([], RUN_SCHEMA).write.mode("ignore").parquet(self._slot(slot))
+        rows = spark.read.schema(RUN_SCHEMA).parquet(self._slot(0), self._slot(1))
+        last = rows.orderBy(F.desc("number")).first()
+        self.number, self.at, self.finished = (
+            (last["number"], from_micros(last["at_us"]), last["finished"]) if last else (0, None, True))
+
+    def _slot(self, number: int) -> str:
+        return os.path.join(self.folder, f"slot{number % 2}")
+
+    def _write(self) -> None:
+        row = [(self.number, to_micros(self.at), self.finished)]
+        (self.spark.createDataFrame(row, RUN_SCHEMA).coalesce(1).write.mode("overwrite")
+         .parquet(self._slot(self.number)))
+
+    def landed(self, at: dt.datetime) -> None:
+        self.number, self.at, self.finished = self.number + 1, at, False
+        self._write()
+
+    def finish(self) -> None:
+        self.finished = True
+        self._write()
 
 
 class DailyRefresh:
     """The refresh of one environment, from topic messages to the gold view.
 
     ``source`` builds the topic stream (Kafka or a message folder).  Each
-    ``run`` lands new messages, then parses them and updates the history
+    ``run`` lands new messages, then parses them and updates history and snapshot
     side by side (two consumers of the landing table with their own
-    checkpoints); each history update replaces the snapshot right away, and
-    the new quotes are then enriched from it.  A run with no new input leaves
-    every table as it was.
+    checkpoints), and then enriches the new quotes from the snapshot.  A run with no new
+    input leaves every table as it was.
     Gold is a stored view over the enriched table and needs no step.
     With ``resend_window``, payloads sent again within that time never land.
     Choose it for an environment's first run; changing it later takes a reset.
+
     Every stage resumes from its checkpoint, so a new instance over the same
     configuration continues where a stopped one left off, in the tables of
-    the last reset.
+    the last reset or rewrite.  What a stopped run had landed is finished first, as a batch of
+    its own with that run's instant.
     """
 
     def __init__(self, spark: SparkSession, cfg: T.PipelineConfig,
                  source: Callable[[SparkSession], DataFrame],
                  resend_window: dt.timedelta | None = None):
         self.spark = spark
-        self.cfg = T.current_generation(spark, cfg)
         self.source = source
         self.resend_window = resend_window
-        self._at: dt.datetime | None = None
+        self._follow(T.current_generation(spark, cfg))
         T.setup(spark, self.cfg)
-        # An earlier process may have stopped halfway; with nothing landed there is nothing left.
-        self._finished = self.table("messages").isEmpty()
-
-    def clock(self) -> dt.datetime:
-        """The instant of the run in progress (the wall clock outside a run)."""
-        return self._at or dt.datetime.now(UTC)
-
-    def land(self) -> None:
-        messages = self.source(self.spark)
-        if self.resend_window is not None:
-            resend.land_first_sightings(messages, self.cfg, self.resend_window).awaitTermination()
-            messages = resend.first_sightings_stream(self.spark, self.cfg)
-        stages.land_messages(messages, self.cfg).awaitTermination()
+
+    def _follow(self, cfg: T.PipelineConfig) -> None:
+        self.cfg = cfg
+        self.log = RunLog(self.spark, cfg)
+
+    def land(self, at: dt.datetime | None = None) -> None:
+        """Land what the topic holds now, as the messages of the run at ``at``."""
+        stages.land_messages(self.source(self.spark), self.cfg, self.resend_window).awaitTermination()
+        self.log.landed(at or dt.datetime.now(UTC))
         T.refresh(self.spark, self.cfg, "messages")
 
     def parse(self) -> None:
         stages.parse_landed(self.spark, self.cfg).awaitTermination()
-        T.refresh(self.spark, self.cfg, "quotes")
 
     def update_history(self, at: dt.datetime | None = None) -> None:
-        self._at = at
-        try:
-            stages.track_history(self.spark, self.cfg, self.clock,
-                                 on_update=self.refresh_snapshot).awaitTermination()
-        finally:
-            self._at = None
-
-    def refresh_snapshot(self) -> None:
-        stages.refresh_current(self.spark, self.cfg)
-        T.refresh(self.spark, self.cfg, "current_close")
+        """Update history and snapshot, with the clock at ``at`` or else the run's instant."""
+        stages.track_history(self.spark, self.cfg, lambda: at or self.log.at).awaitTermination()
 
     def enrich(self) -> None:
         stages.enrich_quotes(self.spark, self.cfg).awaitTermination()
-        T.refresh(self.spark, self.cfg, "enriched_quotes")
 
-    def process(self, at: dt.datetime | None = None) -> None:
+    def process(self) -> None:
         """Take landed messages through parsing, history and enrichment."""
         # The two consumers of the landing table are independent and drain side by side.
         # Leaving the block waits for both, so none is left running if the other fails.
         with ThreadPoolExecutor(max_workers=2) as pool:
-            consumers = [pool.submit(self.parse), pool.submit(self.update_history, at)]
+            consumers = [pool.submit(self.parse), pool.submit(self.update_history)]
         for consumer in consumers:
             consumer.result()
         self.enrich()
+        self.log.finish()
+
+    def finish_stopped_run(self) -> None:
+        if not self.log.finished:
+            self.process()
 
     def run(self, at: dt.datetime | None = None) -> None:
-        """One scheduled run with clock ``at`` (the wall clock when omitted).
-
-        What an interrupted run landed is finished first, so that its quotes get the
-        close of their own run and not of this one.
-        """
-        if not self._finished:
-            self.process(at)
-        self._finished = False
-        self.land()
-        self.process(at)
-        self._finished = True
+        """One scheduled run with clock ``at`` (the wall clock when omitted)."""
+        self.finish_stopped_run()
+        self.land(at)
+        self.process()
 
     def reset(self) -> None:
         """Empty the five tables and start over with fresh checkpoints."""
-        self.cfg = T.reset(self.spark, self.cfg)
-        self._finished = True
+        self._follow(T.reset(self.spark, self.cfg))
+
+    def rewrite(self, table_format: str | None = None) -> None:
+        """Move all rows to new tables, in few large files and, if given, another table format."""
+        self.finish_stopped_run()
+        self._follow(T.rewrite(self.spark, self.cfg, lambda cfg: stages.skip_stored(self.spark, cfg),
+                               table_format))
 
     # Reading results
     def table(self, name: str) -> DataFrame:
-        return T.read_stored(self.spark, self.cfg, name)
+        """A stored table, or the current closes, without the columns that organise its storage."""
+        if name == "current_close":
+            return T.read_current_close(self.spark, self.cfg)
+        return T.read_stored(self.spark, self.cfg, name).drop(PART.name)
 
     def history(self) -> DataFrame:
         return stages.history(self.spark, self.cfg)

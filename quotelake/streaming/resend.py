@@ -1,4 +1,4 @@
-"""Dropping re-sent payloads before they land.
+"""Telling re-sent payloads from first sightings before messages land.
 
 A message is a re-send when another message with the same non-empty value
 bytes came earlier in (timestamp, partition, offset) order with a timestamp at
@@ -9,119 +9,76 @@ share of a batch, so no step collects a payload's copies into one group:
   less than ``window`` apart, so only the first copy of a bucket can survive.
   Per (payload, bucket) the first copy and the latest time are aggregates that
   combine map-side.
-- The first copy survives when the latest earlier copy (the previous bucket
-  that holds the payload in this batch, else the stored state) is more than
-  ``window`` older.  The window runs over a payload's buckets, a handful per batch.
-- State is one row per payload digest with its latest time, pruned to the last
-  ``window`` of message time, and written to one of two slots by batch parity
-  so that a retried batch reads the same previous state and replaces its own.
+- The first copy survives when the latest copy in an earlier bucket is more than
+  ``window`` older.  The window function runs over a payload's buckets, a handful per batch.
+- State is one row per payload digest and bucket, for the last ``window`` of message
+  time, written to one of two slots by batch parity so that a retried batch reads the same
+  previous state and replaces its own.
+
+A message that arrives late is judged by its own time: copies from after it do not make it a
+re-send, and one older than the state covers lands.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType)
 
-from quotelake.operators.messages import decode_envelope
-from quotelake.schemas import LANDED_SCHEMA
 from quotelake.sources.tables import PipelineConfig
 
-STATE_SCHEMA = StructType([StructField("digest", StringType()),
-                           StructField("last_us", LongType()),
-                           StructField("batch_id", LongType())])
+FIRST = StructType([StructField("us", LongType()), StructField("partition", IntegerType()),
+                    StructField("offset", LongType())])
+STATE_SCHEMA = StructType([
+    StructField("digest", StringType()), StructField("bucket", LongType()), StructField("first", FIRST),
+    StructField("last_us", LongType()), StructField("batch_id", LongType())])
 
 
 def _blank() -> F.Column:
     return F.col("value").isNull() | (F.length("value") == 0)
 
 
-def first_sightings(batch: DataFrame, state: DataFrame, window_us: int) -> DataFrame:
+def sightings(batch: DataFrame, state: DataFrame, window_us: int) -> DataFrame:
+    """Per payload and bucket: its first copy and latest time in batch and state together, the
+    batch's own first copy, and the latest time in an earlier bucket."""
+    us = F.unix_micros("timestamp")
+    first = F.struct(us.alias("us"), "partition", "offset")
+    seen = (batch.where(~_blank())
+            .groupBy(F.sha2("value", 256).alias("digest"), F.floor(us / F.lit(window_us)).alias("bucket"))
+            .agg(F.min(first).alias("first"), F.max(us).alias("last_us")))
+    both = seen.withColumn("arrived", F.col("first")).unionByName(
+        state.select("digest", "bucket", "first", "last_us"), allowMissingColumns=True)
+    merged = both.groupBy("digest", "bucket").agg(
+        F.min("first").alias("first"), F.max("last_us").alias("last_us"), F.min("arrived").alias("arrived"))
+    before = Window.partitionBy("digest").orderBy("bucket")
+    return merged.withColumn("before_us", F.lag("last_us").over(before))
+
+
+def first_sightings(found: DataFrame, window_us: int) -> DataFrame:
     """(partition, offset) of the batch's non-empty messages that are not re-sends."""
-    rows = batch.where(~_blank()).select(
-        "partition", "offset", F.sha2("value", 256).alias("digest"),
-        F.unix_micros("timestamp").alias("us"))
-    buckets = rows.groupBy("digest", F.floor(F.col("us") / F.lit(window_us)).alias("bucket")).agg(
-        F.min(F.struct("us", "partition", "offset")).alias("first"), F.max("us").alias("last"))
-    earlier = F.lag("last").over(Window.partitionBy("digest").orderBy("bucket"))
-    known = state.select("digest", F.col("last_us").alias("__stored"))
-    decided = buckets.withColumn("__prev", earlier).join(known, "digest", "left")
-    prev = F.coalesce("__prev", "__stored")
-    return (decided.where(prev.isNull() | (prev < F.col("first.us") - F.lit(window_us)))
-            .select(F.col("first.partition").alias("partition"),
-                    F.col("first.offset").alias("offset")))
-
-
-def next_state(batch: DataFrame, state: DataFrame, batch_id: int, window_us: int) -> DataFrame:
-    """Latest time per digest after the batch, keeping the last ``window`` of message time."""
-    seen = (batch.where(~_blank()).groupBy(F.sha2("value", 256).alias("digest"))
-            .agg(F.max(F.unix_micros("timestamp")).alias("last_us")))
-    merged = state.select("digest", "last_us").unionByName(seen).groupBy("digest").agg(
-        F.max("last_us").alias("last_us"))
-    newest = batch.agg(F.max(F.unix_micros("timestamp")).alias("m")).first()["m"]
-    return merged.where(F.col("last_us") >= F.lit(newest - window_us)).withColumn(
-        "batch_id", F.lit(batch_id).cast("long"))
-
-
-def land_first_sightings(messages: DataFrame, cfg: PipelineConfig,
-                         window: dt.timedelta = dt.timedelta(hours=72)) -> StreamingQuery:
-    """Land only messages that are not re-sends within ``window``, one batch at a time.
-
-    Landed rows go to the raw table's folder partitioned by batch and month;
-    a retried batch overwrites its own partitions.
-    """
-    window_us = int(window.total_seconds() * 1_000_000)
-    state_root = cfg.table_path("resend_state")
-    landing = cfg.table_path("first_sightings")
-
-    def state_slot(spark: SparkSession, slot: int) -> DataFrame:
-        return spark.read.schema(STATE_SCHEMA).parquet(os.path.join(state_root, f"slot={slot}"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            previous = state_slot(spark, (batch_id - 1) % 2).where(
-                F.col("batch_id") == batch_id - 1) if batch_id > 0 else \
-                spark.createDataFrame([], STATE_SCHEMA)
-            if batch.isEmpty():
-                # Nothing arrived: carry the state forward so the next batch finds it.
-                (previous.withColumn("batch_id", F.lit(batch_id).cast("long")).write
-                 .mode("overwrite").parquet(os.path.join(state_root, f"slot={batch_id % 2}")))
-                return
-            kept = first_sightings(batch, previous, window_us)
-            landed = batch.where(_blank()).unionByName(
-                batch.join(kept, ["partition", "offset"], "left_semi"))
-            (decode_envelope(landed).withColumn("batch_id", F.lit(batch_id).cast("long"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id", "year_month").parquet(landing))
-            state = next_state(batch, previous, batch_id, window_us)
-            (state.write.mode("overwrite")
-             .parquet(os.path.join(state_root, f"slot={batch_id % 2}")))
-        finally:
-            batch.unpersist()
-
-    writer = messages.writeStream.foreachBatch(handle).option(
-        "checkpointLocation", cfg.checkpoint("bronze-dedupe"))
-    return writer.queryName(f"{cfg.env}-bronze-dedupe").trigger(availableNow=True).start()
-
-
-def first_sightings_stream(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
-    """The same messages as a stream, for landing them in the raw table.
-
-    Start it after ``land_first_sightings`` has ended: a batch may be written again until then.
-    """
-    schema = StructType([*LANDED_SCHEMA.fields, StructField("batch_id", LongType())])
-    landing = cfg.table_path("first_sightings")
-    (spark.createDataFrame([], schema).write.mode("ignore")
-     .partitionBy("batch_id", "year_month").parquet(landing))
-    return spark.readStream.schema(schema).parquet(landing)
-
-
-def read_first_sightings(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
-    """The messages landed by ``land_first_sightings``."""
-    return spark.read.parquet(cfg.table_path("first_sightings"))
+    fresh = F.col("before_us").isNull() | (F.col("before_us") < F.col("arrived.us") - F.lit(window_us))
+    return found.where((F.col("arrived") == F.col("first")) & fresh).select(
+        "arrived.partition", "arrived.offset")
+
+
+def without_resends(batch: DataFrame, batch_id: int, cfg: PipelineConfig, window_us: int) -> DataFrame:
+    """The batch's messages that are not re-sends; also writes the state for the next batch."""
+    spark = batch.sparkSession
+    slots = cfg.landing_path("sightings")
+
+    def slot(number: int) -> str:
+        return os.path.join(slots, f"slot={number % 2}")
+
+    if batch_id == 0:
+        state = spark.createDataFrame([], STATE_SCHEMA)
+        state.write.mode("overwrite").parquet(slot(1))
+    state = spark.read.schema(STATE_SCHEMA).parquet(slot(batch_id - 1))
+    found = sightings(batch, state, window_us)
+    newest = F.lit(found.agg(F.max("last_us")).first()[0]).cast("long")
+    (found.where(F.col("last_us") >= newest - window_us)
+     .select("digest", "bucket", "first", "last_us", F.lit(batch_id).cast("long").alias("batch_id"))
+     .write.mode("overwrite").parquet(slot(batch_id)))
+    return batch.where(_blank()).unionByName(
+        batch.join(first_sightings(found, window_us), ["partition", "offset"], "left_semi"))

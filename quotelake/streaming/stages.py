@@ -1,8 +1,9 @@
 """One function per stage of the daily refresh.
 
-Each streaming stage drains the input available now and stops
-(``availableNow``), resuming from its own checkpoint on the next run, so a
-run with no new input writes nothing.
+Each stage drains the input available now and stops (``availableNow``), resuming from its own
+checkpoint on the next run, so a run with no new input writes nothing.  Every batch has a part of
+its own in the tables it writes and replaces that part if it is processed again, so a stage that
+stopped between writing and recording its progress leaves no trace.
 """
 
 from __future__ import annotations
@@ -20,32 +21,61 @@ from quotelake.operators.common import pick_latest
 from quotelake.operators.enrich import enrich
 from quotelake.operators.messages import decode_envelope, parse_quotes
 from quotelake.operators.scd2 import chain
-from quotelake.sources.tables import PipelineConfig, read_stored, refresh, replace_table
+from quotelake.sources.tables import (PipelineConfig, read_current_close, read_stored,
+                                      read_stored_stream, refresh, write_part)
+from quotelake.streaming.resend import without_resends
 
 # Among one batch's rows of a symbol the newest trade date wins (NULL last), then
 # the latest delivery.
 WINNER_ORDER = ["trade_date", "timestamp", "partition", "offset"]
 
 Clock = Callable[[], dt.datetime]
+# Streams between the stored tables, each with a checkpoint of its name: the table it reads.
+CONSUMERS = {"quotes": "messages", "history": "messages", "enriched": "quotes"}
 
 
-def _drain(writer, name: str) -> StreamingQuery:
-    return writer.queryName(name).trigger(availableNow=True).start()
+def part(number: int) -> F.Column:
+    return F.lit(number).cast("long").alias("part")
 
 
-def landed_stream(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
-    """The raw landing table as a stream of newly landed rows."""
-    return spark.readStream.schema(S.LANDED_SCHEMA).parquet(cfg.table_path("messages"))
+def _drain(stream: DataFrame, checkpoint: str, name: str,
+           handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+            .queryName(name).trigger(availableNow=True).start())
+
+
+def consume(spark: SparkSession, cfg: PipelineConfig, name: str, source: str,
+            handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Hand the rows that were written to a stored table since the last call to ``handle``, with
+    the number of their batch.  ``name`` is the consumer's checkpoint."""
+    return _drain(read_stored_stream(spark, cfg, source), cfg.checkpoint(name), f"{cfg.env}-{name}",
+                  lambda batch, batch_id: handle(batch, cfg.first_batch + batch_id))
+
+
+def skip_stored(spark: SparkSession, cfg: PipelineConfig) -> None:
+    """Let every consumer take the rows stored so far as seen, without reading them."""
+    for name, source in CONSUMERS.items():
+        consume(spark, cfg, name, source, lambda batch, number: None).awaitTermination()
 
 
 def land_messages(messages: DataFrame, cfg: PipelineConfig,
-                  name: str = "bronze") -> StreamingQuery:
-    """Append topic messages, unchanged, to the raw table partitioned by UTC month."""
-    writer = (decode_envelope(messages).writeStream.format(cfg.table_format)
-              .partitionBy("year_month").outputMode("append")
-              .option("checkpointLocation", cfg.checkpoint(name))
-              .option("path", cfg.table_path("messages")))
-    return _drain(writer, f"{cfg.env}-{name}")
+                  resend_window: dt.timedelta | None = None) -> StreamingQuery:
+    """Append topic messages, unchanged, to the raw table partitioned by UTC month.
+
+    With ``resend_window``, payloads sent again within that time are left out.
+    """
+    def land(batch: DataFrame, batch_id: int) -> None:
+        if resend_window is None:
+            write_part(decode_envelope(batch).select("*", part(batch_id)), cfg, "messages")
+            return
+        batch = batch.persist()
+        try:
+            kept = without_resends(batch, batch_id, cfg, resend_window // dt.timedelta(microseconds=1))
+            write_part(decode_envelope(kept).select("*", part(batch_id)), cfg, "messages")
+        finally:
+            batch.unpersist()
+
+    return _drain(messages, cfg.landing_path("checkpoint"), f"{cfg.env}-bronze", land)
 
 
 def reparse_month(spark: SparkSession, cfg: PipelineConfig, month: str) -> DataFrame:
@@ -60,11 +90,12 @@ def reparse_month(spark: SparkSession, cfg: PipelineConfig, month: str) -> DataF
 
 def parse_landed(spark: SparkSession, cfg: PipelineConfig) -> StreamingQuery:
     """Parse newly landed payloads into quote rows, row for row, appending them."""
-    parsed = parse_quotes(landed_stream(spark, cfg), "partition", "offset", "timestamp")
-    writer = (parsed.writeStream.format(cfg.table_format).outputMode("append")
-              .option("checkpointLocation", cfg.checkpoint("quotes"))
-              .option("path", cfg.table_path("quotes")))
-    return _drain(writer, f"{cfg.env}-quotes")
+    def parse(batch: DataFrame, number: int) -> None:
+        quotes = parse_quotes(batch, "partition", "offset", "timestamp")
+        write_part(quotes.select("*", part(number)), cfg, "quotes")
+        refresh(spark, cfg, "quotes", number)
+
+    return consume(spark, cfg, "quotes", "messages", parse)
 
 
 def batch_versions(batch: DataFrame, batch_id: int, at: dt.datetime) -> DataFrame:
@@ -75,48 +106,46 @@ def batch_versions(batch: DataFrame, batch_id: int, at: dt.datetime) -> DataFram
                           F.lit(batch_id).cast("long").alias("batch_id"))
 
 
-def write_versions(versions: DataFrame, cfg: PipelineConfig) -> None:
-    """Replace the batch's own partition of the version table.
-
-    Dynamic partition overwrite keyed by batch id makes the write idempotent:
-    a batch retried after its write but before its checkpoint commit replaces
-    what it wrote instead of adding to it.
-    """
-    (versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").format(cfg.table_format).save(cfg.table_path("close_versions")))
-
-
 def batch_instant(spark: SparkSession, cfg: PipelineConfig, batch_id: int,
                   clock: Clock) -> dt.datetime:
     """The clock's instant, or that of the first attempt if a batch is retried after its write."""
-    stamped = (read_stored(spark, cfg, "close_versions").where(F.col("batch_id") == batch_id)
+    stamped = (read_stored(spark, cfg, "close_versions").where(F.col("part") == batch_id)
                .select(F.unix_micros("valid_from").alias("micros")).first())
     return from_micros(stamped["micros"]) if stamped else clock()
 
 
-def track_history(spark: SparkSession, cfg: PipelineConfig, clock: Clock,
-                  name: str = "history",
-                  on_update: Callable[[], None] | None = None) -> StreamingQuery:
-    """Turn each batch of newly landed messages into versions of the close history.
+def next_snapshot(before: DataFrame, versions: DataFrame) -> DataFrame:
+    """The snapshot after a batch: its versions replace those of their symbols, and versions without
+    a symbol are added."""
+    kept = before.join(versions.select("symbol"), "symbol", "left_anti")
+    return kept.unionByName(versions.select(*S.SNAPSHOT_COLUMNS))
+
+
+def track_history(spark: SparkSession, cfg: PipelineConfig, clock: Clock) -> StreamingQuery:
+    """Turn each batch of newly landed messages into versions of the close history, and bring
+    the snapshot of current closes up to date.
 
     The clock is read once per batch, so every version of a batch shares it,
-    and a retried batch keeps it.
-    ``on_update`` runs after each batch's versions are written (the snapshot
-    refresh), so it overlaps other consumers of the landing table.
+    and a retried batch keeps it.  The snapshot follows from the one before and the batch alone.
     """
-    rows = parse_quotes(landed_stream(spark, cfg), *WINNER_ORDER[1:]).select(
-        *WINNER_ORDER[1:], "symbol", "trade_date", "close", "adj_close")
+    def track(batch: DataFrame, number: int) -> None:
+        at = batch_instant(spark, cfg, number, clock)
+        rows = parse_quotes(batch, *WINNER_ORDER[1:]).select(
+            *WINNER_ORDER[1:], "symbol", "trade_date", "close", "adj_close")
+        write_part(batch_versions(rows, number, at).select("*", part(number)), cfg, "close_versions")
+        refresh(spark, cfg, "close_versions", number)
+        refresh_current(spark, cfg, number)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        at = batch_instant(spark, cfg, batch_id, clock)
-        write_versions(batch_versions(batch, batch_id, at), cfg)
-        refresh(spark, cfg, "close_versions", batch_id)
-        if on_update is not None:
-            on_update()
+    return consume(spark, cfg, "history", "messages", track)
 
-    writer = rows.writeStream.foreachBatch(write_batch).option(
-        "checkpointLocation", cfg.checkpoint(name))
-    return _drain(writer, f"{cfg.env}-{name}")
+
+def refresh_current(spark: SparkSession, cfg: PipelineConfig, number: int) -> None:
+    """Write the snapshot after one batch of the history, from the snapshot before it."""
+    versions = read_stored(spark, cfg, "close_versions").where(F.col("part") == number)
+    snapshot = next_snapshot(read_current_close(spark, cfg, before=number), versions)
+    write_part(snapshot.select("*", F.lit(number).cast("long").alias("batch_id"),
+                               F.lit(number % 2).cast("long").alias("slot")), cfg, "close_snapshots")
+    refresh(spark, cfg, "close_snapshots", number % 2)
 
 
 def history(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
@@ -126,29 +155,15 @@ def history(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
         "symbol", "trade_date", "close", "adj_close", "is_current", "valid_from", "valid_to")
 
 
-def open_versions(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
-    """Snapshot rows: each symbol's newest version, and every NULL-symbol version."""
-    versions = read_stored(spark, cfg, "close_versions")
-    newest = pick_latest(versions.where(F.col("symbol").isNotNull()), ["symbol"], ["batch_id"])
-    keyless = versions.where(F.col("symbol").isNull())
-    return newest.unionByName(keyless).select(*S.SNAPSHOT_COLUMNS)
-
-
-def refresh_current(spark: SparkSession, cfg: PipelineConfig) -> None:
-    """Replace the current-close snapshot table from the version table."""
-    replace_table(open_versions(spark, cfg), cfg, "current_close")
-
-
 def enrich_quotes(spark: SparkSession, cfg: PipelineConfig) -> StreamingQuery:
     """Append newly parsed quotes joined with the snapshot as it is now.
 
-    The static side is read when the run starts, after that run's snapshot
-    refresh; rows written earlier keep the close of their own run.
+    It runs after that run's snapshot refresh; rows written earlier keep the close of their own run.
     """
-    quotes = spark.readStream.schema(S.PARSED_SCHEMA).parquet(cfg.table_path("quotes"))
-    snapshot = read_stored(spark, cfg, "current_close")
-    enriched = enrich(quotes, snapshot, ["symbol", "trade_date", "close", "adj_close"])
-    writer = (enriched.writeStream.format(cfg.table_format).outputMode("append")
-              .option("checkpointLocation", cfg.checkpoint("enriched"))
-              .option("path", cfg.table_path("enriched_quotes")))
-    return _drain(writer, f"{cfg.env}-enriched")
+    def attach(batch: DataFrame, number: int) -> None:
+        enriched = enrich(batch, read_current_close(spark, cfg),
+                          ["symbol", "trade_date", "close", "adj_close"])
+        write_part(enriched.select("*", part(number)), cfg, "enriched_quotes")
+        refresh(spark, cfg, "enriched_quotes", number)
+
+    return consume(spark, cfg, "enriched", "quotes", attach)

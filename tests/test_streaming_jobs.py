@@ -7,10 +7,10 @@ import os
 import tempfile
 
 from quotelake.schemas import MESSAGE_SCHEMA
-from quotelake.sources.tables import PipelineConfig, setup
+from quotelake.sources.tables import PipelineConfig
 from quotelake.sources.topic import read_message_folder
+from quotelake.streaming.pipeline import DailyRefresh
 from quotelake.streaming.producer import publish_csv_folder
-from quotelake.streaming.resend import land_first_sightings, read_first_sightings
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2024, 1, 1, tzinfo=UTC)
@@ -28,33 +28,55 @@ def _resends(rows, window=dt.timedelta(hours=72)):
     return out
 
 
+def _message(row):
+    value, part, off, ts = row
+    return (None, value, "t", part, off, ts, 0)
+
+
+def _job(spark, root, env):
+    topic = os.path.join(root, "topic")
+    os.makedirs(topic, exist_ok=True)
+    return topic, DailyRefresh(spark, PipelineConfig(root=os.path.join(root, "env"), env=env),
+                               lambda s: read_message_folder(s, topic), resend_window=dt.timedelta(hours=72))
+
+
+def _landed(job):
+    return sorted((r.partition, r.offset) for r in job.table("messages").collect())
+
+
 def test_resend_dedupe_matches_brute_force(spark):
     hours = [0, 1, 60, 120, 300, 300, 301, 10, 80, 400, 71.5, 143.9, 144.1]
     values = [b"a", b"b", b"a", b"a", b"a", b"a", b"", None, b"b", b"b", b"c", b"c", b"c"]
     rows = [(values[i], i % 2, i, BASE + dt.timedelta(hours=h)) for i, h in enumerate(hours)]
-    root = tempfile.mkdtemp(prefix="resend-test-")
-    topic = os.path.join(root, "topic")
-    cfg = PipelineConfig(root=os.path.join(root, "env"), env="resendtest")
-    setup(spark, cfg)
+    topic, job = _job(spark, tempfile.mkdtemp(prefix="resend-test-"), "resendtest")
     # Deliver in three runs, each holding the messages of its time range.
     for lo, hi in ((0, 100), (100, 350), (350, 1000)):
-        part = [(None, v, "t", p, o, ts, 0) for v, p, o, ts in rows
-                if lo <= (ts - BASE).total_seconds() / 3600 < hi]
+        part = [_message(r) for r in rows if lo <= (r[3] - BASE).total_seconds() / 3600 < hi]
         spark.createDataFrame(part, MESSAGE_SCHEMA).write.mode("append").parquet(topic)
-        land_first_sightings(read_message_folder(spark, topic), cfg).awaitTermination()
-    landed = {(r.partition, r.offset) for r in read_first_sightings(spark, cfg).collect()}
-    expected = {(p, o) for _, p, o, _ in rows} - _resends(rows)
-    assert landed == expected
+        job.land()
+    expected = sorted({(p, o) for _, p, o, _ in rows} - _resends(rows))
+    assert _landed(job) == expected
 
     # The last batch again, as after a crash between its writes and its commit.
-    commits = os.path.join(cfg.checkpoint("bronze-dedupe"), "commits")
+    commits = os.path.join(job.cfg.landing_path("checkpoint"), "commits")
     last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
     os.remove(os.path.join(commits, last))
     if os.path.exists(os.path.join(commits, f".{last}.crc")):
         os.remove(os.path.join(commits, f".{last}.crc"))
-    land_first_sightings(read_message_folder(spark, topic), cfg).awaitTermination()
-    again = [(r.partition, r.offset) for r in read_first_sightings(spark, cfg).collect()]
-    assert sorted(again) == sorted(expected)
+    job.land()
+    assert _landed(job) == expected
+
+
+def test_late_messages_land_unless_an_earlier_copy_is_near(spark):
+    # Made-up arrivals, one run each: hours after the start, in the order they arrive.
+    topic, job = _job(spark, tempfile.mkdtemp(prefix="late-test-"), "latetest")
+    arrivals = [300, 60, 310, 301, 250, 20, 299]
+    for i, hour in enumerate(arrivals):
+        row = _message((b"a", 0, i, BASE + dt.timedelta(hours=hour)))
+        spark.createDataFrame([row], MESSAGE_SCHEMA).write.mode("append").parquet(topic)
+        job.land()
+    # 310 and 301 follow 300; 299 follows 250; the others come before all that is known near them.
+    assert [arrivals[o] for _, o in _landed(job)] == [300, 60, 250, 20]
 
 
 def test_producer_publishes_each_data_line_once(spark):
