@@ -124,3 +124,16 @@ def quarantine_reasons(messages: DataFrame) -> DataFrame:
               .when(to_number("close").isNull(), F.lit("bad_close")))
     return parsed.withColumn("reason", reason).withColumn(
         "quarantined", F.col("reason").isNotNull()).drop("__object")
+
+
+def canonical_quotes(judged: DataFrame) -> DataFrame:
+    """Judged messages with their symbols in canonical form; one that is empty in it has no symbol.
+
+    The form is computed once per distinct symbol.
+    """
+    symbols = judged.where("symbol IS NOT NULL").select("symbol").distinct().withColumn(
+        "canonical", canonical_symbol(F.col("symbol")))
+    return judged.join(symbols, "symbol", "left").withColumns({
+        "symbol": F.col("canonical"),
+        "reason": F.when(F.col("canonical") == "", F.coalesce("reason", F.lit("no_symbol")))
+        .otherwise(F.col("reason"))}).drop("canonical")

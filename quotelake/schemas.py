@@ -6,7 +6,7 @@ parsed tables use snake_case names.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BinaryType, BooleanType, DateType, IntegerType, LongType,
+from pyspark.sql.types import (BinaryType, BooleanType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
 # The eight quote fields of the CSV files and of the JSON message body, in wire order.
@@ -91,6 +91,7 @@ SNAPSHOT_COLUMNS = ["symbol", "close", "adj_close"]
 # Snapshots as stored: the newest and the one before, in two slots that take turns.
 SNAPSHOT_SCHEMA = StructType([
     StructField("symbol", StringType()),
+    StructField("trade_date", DateType()),
     StructField("close", StringType()),
     StructField("adj_close", StringType()),
     StructField("batch_id", LongType()),
@@ -100,6 +101,8 @@ SNAPSHOT_SCHEMA = StructType([
 ENRICHED_COLUMNS = ["symbol", "trade_date", "close", "adj_close", "latest_close",
                     "latest_adj_close"]
 ENRICHED_SCHEMA = StructType([
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
     StructField("symbol", StringType()),
     StructField("trade_date", DateType()),
     StructField("close", StringType()),
@@ -109,4 +112,38 @@ ENRICHED_SCHEMA = StructType([
     PART,
 ])
 
+# Messages that no quote was read from, with the first check that they fail.
+QUARANTINE_SCHEMA = StructType([
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("timestamp", TimestampType()),
+    StructField("reason", StringType()),
+    PART,
+])
+
+# Closes of a trading day as first sent and as corrected later.
+REVISION_SCHEMA = StructType([
+    StructField("symbol", StringType()),
+    StructField("trade_date", DateType()),
+    StructField("close", StringType()),
+    StructField("adj_close", StringType()),
+    StructField("valid_from", TimestampType()),
+    StructField("batch_id", LongType()),
+    StructField("trade_year", IntegerType()),
+    PART,
+])
+
+# Quotes whose close jumped away from the close known before their run.
+ALERT_SCHEMA = StructType([
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("run_at", TimestampType()),
+    StructField("symbol", StringType()),
+    StructField("trade_date", DateType()),
+    StructField("close", StringType()),
+    StructField("known_close", StringType()),
+    StructField("change_pct", DoubleType()),
+    PART,
+])
+
 GOLD_COLUMNS = ENRICHED_COLUMNS + ["close_diff"]

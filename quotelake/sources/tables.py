@@ -32,6 +32,13 @@ TABLES = {
     "close_snapshots": ("silver", S.SNAPSHOT_SCHEMA, ["slot"]),
     "enriched_quotes": ("silver", S.ENRICHED_SCHEMA, ["part"]),
 }
+# Tables of optional stages, created when a stage is first used.
+OPTIONAL_TABLES = {
+    "quarantine": ("silver", S.QUARANTINE_SCHEMA, ["part"]),
+    "close_revisions": ("silver", S.REVISION_SCHEMA, ["trade_year", "part"]),
+    "price_alerts": ("gold", S.ALERT_SCHEMA, ["part"]),
+}
+ALL_TABLES = TABLES | OPTIONAL_TABLES
 
 # One row per generation after the first, in the order they were started.
 GENERATION_SCHEMA = StructType([
@@ -84,18 +91,18 @@ class PipelineConfig:
         return f"{self.env}_{layer}"
 
     def qualified(self, name: str) -> str:
-        layer = TABLES[name][0] if name in TABLES else VIEWS[name][0]
+        layer = ALL_TABLES[name][0] if name in ALL_TABLES else VIEWS[name][0]
         return f"{self.schema_name(layer)}.{name}"
 
 
 def read_stored(spark: SparkSession, cfg: PipelineConfig, name: str) -> DataFrame:
     """A stored table read by path with its fixed schema."""
-    return spark.read.schema(TABLES[name][1]).format(cfg.table_format).load(cfg.table_path(name))
+    return spark.read.schema(ALL_TABLES[name][1]).format(cfg.table_format).load(cfg.table_path(name))
 
 
 def read_stored_stream(spark: SparkSession, cfg: PipelineConfig, name: str) -> DataFrame:
     """A stored table as a stream of newly written rows."""
-    return (spark.readStream.schema(TABLES[name][1]).format(cfg.table_format)
+    return (spark.readStream.schema(ALL_TABLES[name][1]).format(cfg.table_format)
             .load(cfg.table_path(name)))
 
 
@@ -104,7 +111,7 @@ def write_part(df: DataFrame, cfg: PipelineConfig, name: str) -> None:
 
     Every batch has partitions of its own, so a batch written twice adds nothing.
     """
-    _, schema, partitions = TABLES[name]
+    _, schema, partitions = ALL_TABLES[name]
     (df.select(*schema.fieldNames()).write.mode("overwrite").format(cfg.table_format)
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).save(cfg.table_path(name)))
 
@@ -141,7 +148,7 @@ def _ddl(schema: StructType) -> str:
 
 def ensure_table(spark: SparkSession, cfg: PipelineConfig, name: str) -> None:
     """Create an empty typed table unless it exists, and register it in the catalog."""
-    _, schema, partitions = TABLES[name]
+    _, schema, partitions = ALL_TABLES[name]
     (spark.createDataFrame([], schema).write.mode("ignore").format(cfg.table_format)
      .partitionBy(*partitions).save(cfg.table_path(name)))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {cfg.qualified(name)} ({_ddl(schema)}) "
@@ -154,7 +161,7 @@ def refresh(spark: SparkSession, cfg: PipelineConfig, name: str, part: int | Non
 
     With ``part`` only that partition is registered; otherwise the folder is scanned for new ones.
     """
-    partitions = TABLES[name][2]
+    partitions = ALL_TABLES[name][2]
     if part is not None and len(partitions) == 1:
         spark.sql(f"ALTER TABLE {cfg.qualified(name)} ADD IF NOT EXISTS "
                   f"PARTITION ({partitions[0]} = {part})")
@@ -191,10 +198,15 @@ SELECT symbol, trade_date, close, adj_close, latest_close, latest_adj_close,
 FROM {cfg.qualified('enriched_quotes')}"""
 
 
+def _traced_gold_sql(cfg: PipelineConfig) -> str:
+    return _gold_sql(cfg).replace("SELECT symbol", "SELECT partition, offset, symbol", 1)
+
+
 VIEWS = {
     "close_history": ("silver", _history_sql),
     "current_close": ("silver", _current_sql),
     "close_diff": ("gold", _gold_sql),
+    "traced_close_diff": ("gold", _traced_gold_sql),
 }
 
 
@@ -213,13 +225,19 @@ def setup(spark: SparkSession, cfg: PipelineConfig) -> None:
         publish_view(spark, cfg, name)
 
 
-def read_current_close(spark: SparkSession, cfg: PipelineConfig, before: int | None = None) -> DataFrame:
+def tables_in_use(spark: SparkSession, cfg: PipelineConfig) -> list[str]:
+    """The five tables, and those of the optional stages that the environment has used."""
+    return [*TABLES, *(name for name in OPTIONAL_TABLES if spark.catalog.tableExists(cfg.qualified(name)))]
+
+
+def read_current_close(spark: SparkSession, cfg: PipelineConfig, before: int | None = None,
+                       columns: list[str] = S.SNAPSHOT_COLUMNS) -> DataFrame:
     """The newest snapshot (of those written before a batch), empty if there is none."""
     snapshots = read_stored(spark, cfg, "close_snapshots")
     if before is not None:
         snapshots = snapshots.where(F.col("batch_id") < before)
     newest = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.where(F.col("batch_id") == F.lit(newest).cast("long")).select(*S.SNAPSHOT_COLUMNS)
+    return snapshots.where(F.col("batch_id") == F.lit(newest).cast("long")).select(*columns)
 
 
 def _retire(spark: SparkSession, cfg: PipelineConfig, with_landing: bool) -> int:
@@ -227,7 +245,7 @@ def _retire(spark: SparkSession, cfg: PipelineConfig, with_landing: bool) -> int
     last = _register(spark, cfg, "generations", GENERATION_SCHEMA).agg(F.max("number")).first()[0]
     number = last or 1
     rows = []
-    for name in TABLES:
+    for name in tables_in_use(spark, cfg):
         held = (read_current_close(spark, cfg) if name == "close_snapshots"
                 else read_stored(spark, cfg, name)).count()
         rows.append((number, "table", name, cfg.table_path(name), held))
@@ -242,9 +260,12 @@ def _switch(spark: SparkSession, old: PipelineConfig, new: PipelineConfig, numbe
     """Record a new generation and let the catalog's tables and views follow it."""
     _append(spark, new, "generations", GENERATION_SCHEMA,
             [(number, new.generation, new.landing, new.table_format, new.first_batch)])
-    for name in TABLES:
+    optional = [name for name in tables_in_use(spark, old) if name in OPTIONAL_TABLES]
+    for name in [*TABLES, *optional]:
         spark.sql(f"DROP TABLE IF EXISTS {old.qualified(name)}")
     setup(spark, new)
+    for name in optional:
+        ensure_table(spark, new, name)
 
 
 def _new_name(kind: str) -> str:
@@ -252,7 +273,7 @@ def _new_name(kind: str) -> str:
 
 
 def reset(spark: SparkSession, cfg: PipelineConfig) -> PipelineConfig:
-    """Drop the five tables and start from empty tables and fresh checkpoints.
+    """Drop all tables and start from empty tables and fresh checkpoints.
 
     The next run reprocesses the whole backlog of the topic, which is not touched.  Folders of
     the old generation are left for the operator to archive or remove.  Returns the configuration
@@ -277,8 +298,9 @@ def rewrite(spark: SparkSession, cfg: PipelineConfig, skip_stored: Callable[[Pip
     last = read_stored(spark, cfg, "close_versions").agg(F.max("batch_id")).first()[0]
     new = replace(cfg, generation=_new_name("g"), table_format=table_format or cfg.table_format,
                   first_batch=max(last or 0, cfg.first_batch))
-    for name, (_, _, partitions) in TABLES.items():
-        rows = read_stored(spark, cfg, name)
+    names = tables_in_use(spark, cfg)
+    for name in names:
+        partitions, rows = ALL_TABLES[name][2], read_stored(spark, cfg, name)
         if "part" in partitions:
             rows = rows.withColumn("part", F.lit(-1).cast("long"))
         # Small files are merged and large ones cut by their size.
@@ -286,7 +308,7 @@ def rewrite(spark: SparkSession, cfg: PipelineConfig, skip_stored: Callable[[Pip
     skip_stored(new)
     number = _retire(spark, cfg, with_landing=False) + 1
     _switch(spark, cfg, new, number)
-    for name in TABLES:
+    for name in names:
         refresh(spark, new, name)
     return new
 

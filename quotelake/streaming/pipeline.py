@@ -40,9 +40,10 @@ class RunLog:
         return os.path.join(self.folder, f"slot{number % 2}")
 
     def _write(self) -> None:
-        row = [(self.number, to_micros(self.at), self.finished)]
-        (self.spark.createDataFrame(row, RUN_SCHEMA).coalesce(1).write.mode("overwrite")
-         .parquet(self._slot(self.number)))
+        row = self.spark.range(1).select(
+            F.lit(self.number).cast("long").alias("number"), F.lit(to_micros(self.at)).cast("long").alias("at_us"),
+            F.lit(self.finished).alias("finished"))
+        row.coalesce(1).write.mode("overwrite").parquet(self._slot(self.number))
 
     def landed(self, at: dt.datetime) -> None:
         self.number, self.at, self.finished = self.number + 1, at, False
@@ -63,7 +64,10 @@ class DailyRefresh:
     input leaves every table as it was.
     Gold is a stored view over the enriched table and needs no step.
     With ``resend_window``, payloads sent again within that time never land.
-    Choose it for an environment's first run; changing it later takes a reset.
+    With ``clean``, unusable messages go to a quarantine table, and spellings of one symbol count
+    as one.  Choose both for an environment's first run; changing them later takes a reset.
+    With ``revisions``, every trading day's close is kept with its later corrections; with
+    ``alert_percent``, quotes that jump by more from the close known before their run are listed.
 
     Every stage resumes from its checkpoint, so a new instance over the same
     configuration continues where a stopped one left off, in the tables of
@@ -73,10 +77,12 @@ class DailyRefresh:
 
     def __init__(self, spark: SparkSession, cfg: T.PipelineConfig,
                  source: Callable[[SparkSession], DataFrame],
-                 resend_window: dt.timedelta | None = None):
+                 resend_window: dt.timedelta | None = None, clean: bool = False,
+                 revisions: bool = False, alert_percent: float | None = None):
         self.spark = spark
         self.source = source
         self.resend_window = resend_window
+        self.clean, self.revisions, self.alert_percent = clean, revisions, alert_percent
         self._follow(T.current_generation(spark, cfg))
         T.setup(spark, self.cfg)
 
@@ -91,21 +97,35 @@ class DailyRefresh:
         T.refresh(self.spark, self.cfg, "messages")
 
     def parse(self) -> None:
-        stages.parse_landed(self.spark, self.cfg).awaitTermination()
+        parse = stages.parse_usable if self.clean else stages.parse_landed
+        parse(self.spark, self.cfg).awaitTermination()
 
     def update_history(self, at: dt.datetime | None = None) -> None:
         """Update history and snapshot, with the clock at ``at`` or else the run's instant."""
-        stages.track_history(self.spark, self.cfg, lambda: at or self.log.at).awaitTermination()
+        stages.track_history(self.spark, self.cfg, lambda: at or self.log.at, self.consumers()["history"],
+                             self.alert_percent).awaitTermination()
+
+    def revise(self) -> None:
+        stages.track_revisions(self.spark, self.cfg, lambda: self.log.at).awaitTermination()
+
+    def consumers(self) -> dict[str, str]:
+        """The streams between the stored tables: checkpoint name and table read."""
+        found = stages.CLEAN_CONSUMERS if self.clean else stages.CONSUMERS
+        return found | ({"revisions": "messages"} if self.revisions else {})
 
     def enrich(self) -> None:
         stages.enrich_quotes(self.spark, self.cfg).awaitTermination()
 
     def process(self) -> None:
         """Take landed messages through parsing, history and enrichment."""
-        # The two consumers of the landing table are independent and drain side by side.
-        # Leaving the block waits for both, so none is left running if the other fails.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            consumers = [pool.submit(self.parse), pool.submit(self.update_history)]
+        # Consumers of the landing table are independent and drain side by side.
+        # Leaving the block waits for all, so none is left running if another fails.
+        if self.clean:
+            self.parse()
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            consumers = [pool.submit(stage) for stage, wanted in (
+                (self.parse, not self.clean), (self.update_history, True), (self.revise, self.revisions))
+                if wanted]
         for consumer in consumers:
             consumer.result()
         self.enrich()
@@ -128,8 +148,8 @@ class DailyRefresh:
     def rewrite(self, table_format: str | None = None) -> None:
         """Move all rows to new tables, in few large files and, if given, another table format."""
         self.finish_stopped_run()
-        self._follow(T.rewrite(self.spark, self.cfg, lambda cfg: stages.skip_stored(self.spark, cfg),
-                               table_format))
+        self._follow(T.rewrite(self.spark, self.cfg, lambda cfg: stages.skip_stored(
+            self.spark, cfg, self.consumers()), table_format))
 
     # Reading results
     def table(self, name: str) -> DataFrame:

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake import schemas as S
 from quotelake.functions.timeutil import from_micros, ts_lit
 from quotelake.operators.common import pick_latest
 from quotelake.operators.enrich import enrich
-from quotelake.operators.messages import decode_envelope, parse_quotes
+from quotelake.operators.messages import (canonical_quotes, decode_envelope, parse_quotes,
+                                          quarantine_reasons)
+from quotelake.operators.revisions import changed_closes, price_jumps
 from quotelake.operators.scd2 import chain
-from quotelake.sources.tables import (PipelineConfig, read_current_close, read_stored,
+from quotelake.sources.tables import (PipelineConfig, ensure_table, read_current_close, read_stored,
                                       read_stored_stream, refresh, write_part)
 from quotelake.streaming.resend import without_resends
 
@@ -32,6 +33,8 @@ WINNER_ORDER = ["trade_date", "timestamp", "partition", "offset"]
 Clock = Callable[[], dt.datetime]
 # Streams between the stored tables, each with a checkpoint of its name: the table it reads.
 CONSUMERS = {"quotes": "messages", "history": "messages", "enriched": "quotes"}
+# With unusable messages in quarantine, the history follows the usable ones.
+CLEAN_CONSUMERS = CONSUMERS | {"history": "quotes"}
 
 
 def part(number: int) -> F.Column:
@@ -52,9 +55,9 @@ def consume(spark: SparkSession, cfg: PipelineConfig, name: str, source: str,
                   lambda batch, batch_id: handle(batch, cfg.first_batch + batch_id))
 
 
-def skip_stored(spark: SparkSession, cfg: PipelineConfig) -> None:
+def skip_stored(spark: SparkSession, cfg: PipelineConfig, consumers: dict[str, str]) -> None:
     """Let every consumer take the rows stored so far as seen, without reading them."""
-    for name, source in CONSUMERS.items():
+    for name, source in consumers.items():
         consume(spark, cfg, name, source, lambda batch, number: None).awaitTermination()
 
 
@@ -98,6 +101,24 @@ def parse_landed(spark: SparkSession, cfg: PipelineConfig) -> StreamingQuery:
     return consume(spark, cfg, "quotes", "messages", parse)
 
 
+def parse_usable(spark: SparkSession, cfg: PipelineConfig) -> StreamingQuery:
+    """Parse newly landed payloads; usable quotes go to the parsed table under their canonical
+    symbol, all other messages to the quarantine with their reason."""
+    ensure_table(spark, cfg, "quarantine")
+
+    def split(batch: DataFrame, number: int) -> None:
+        judged = canonical_quotes(quarantine_reasons(batch)).persist()
+        try:
+            for name, rows in (("quotes", judged.where("reason IS NULL")),
+                               ("quarantine", judged.where("reason IS NOT NULL"))):
+                write_part(rows.select("*", part(number)), cfg, name)
+                refresh(spark, cfg, name, number)
+        finally:
+            judged.unpersist()
+
+    return consume(spark, cfg, "quotes", "messages", split)
+
+
 def batch_versions(batch: DataFrame, batch_id: int, at: dt.datetime) -> DataFrame:
     """One version per symbol group of a batch: its newest row, stamped with the clock."""
     winners = pick_latest(batch, ["symbol"], WINNER_ORDER)
@@ -118,31 +139,71 @@ def next_snapshot(before: DataFrame, versions: DataFrame) -> DataFrame:
     """The snapshot after a batch: its versions replace those of their symbols, and versions without
     a symbol are added."""
     kept = before.join(versions.select("symbol"), "symbol", "left_anti")
-    return kept.unionByName(versions.select(*S.SNAPSHOT_COLUMNS))
+    return kept.unionByName(versions.select(*before.columns))
 
 
-def track_history(spark: SparkSession, cfg: PipelineConfig, clock: Clock) -> StreamingQuery:
+def track_history(spark: SparkSession, cfg: PipelineConfig, clock: Clock, source: str = "messages",
+                  alert_percent: float | None = None) -> StreamingQuery:
     """Turn each batch of newly landed messages into versions of the close history, and bring
     the snapshot of current closes up to date.
 
     The clock is read once per batch, so every version of a batch shares it,
     and a retried batch keeps it.  The snapshot follows from the one before and the batch alone.
+    ``source`` is the table of messages, or that of quotes parsed from them.  With
+    ``alert_percent``, quotes that jumped by more since the snapshot before are listed.
     """
+    if alert_percent is not None:
+        ensure_table(spark, cfg, "price_alerts")
+
     def track(batch: DataFrame, number: int) -> None:
         at = batch_instant(spark, cfg, number, clock)
-        rows = parse_quotes(batch, *WINNER_ORDER[1:]).select(
+        rows = (parse_quotes(batch, *WINNER_ORDER[1:]) if source == "messages" else batch).select(
             *WINNER_ORDER[1:], "symbol", "trade_date", "close", "adj_close")
         write_part(batch_versions(rows, number, at).select("*", part(number)), cfg, "close_versions")
         refresh(spark, cfg, "close_versions", number)
+        if alert_percent is not None:
+            known = read_current_close(spark, cfg, number, ["symbol", "trade_date", "close"])
+            alerts = price_jumps(rows, known, alert_percent).select("*", ts_lit(at).alias("run_at"))
+            write_part(alerts.select("*", part(number)), cfg, "price_alerts")
+            refresh(spark, cfg, "price_alerts", number)
         refresh_current(spark, cfg, number)
 
-    return consume(spark, cfg, "history", "messages", track)
+    return consume(spark, cfg, "history", source, track)
+
+
+def track_revisions(spark: SparkSession, cfg: PipelineConfig, clock: Clock) -> StreamingQuery:
+    """Add a revision for every trading day of a symbol whose close or adjusted close is new or
+    differs from the newest revision.
+
+    Only the years that a batch has quotes of are read, so the cost of a run does not follow
+    the age of the table.
+    """
+    ensure_table(spark, cfg, "close_revisions")
+
+    def revise(batch: DataFrame, number: int) -> None:
+        latest = pick_latest(parse_quotes(batch, *WINNER_ORDER[1:]).select(
+            *WINNER_ORDER[1:], "symbol", "trade_date", "close", "adj_close")
+            .where("symbol IS NOT NULL AND trade_date IS NOT NULL"), ["symbol", "trade_date"], WINNER_ORDER[1:])
+        latest = latest.withColumn("trade_year", F.year("trade_date")).persist()
+        try:
+            years = [r["trade_year"] for r in latest.select("trade_year").distinct().collect()]
+            stored = read_stored(spark, cfg, "close_revisions").where(F.col("trade_year").isin(years))
+            found = changed_closes(latest, stored.where(F.col("part") < number))
+            write_part(found.select("*", ts_lit(clock()).alias("valid_from"),
+                                    F.lit(number).cast("long").alias("batch_id"), part(number)),
+                       cfg, "close_revisions")
+            refresh(spark, cfg, "close_revisions")
+        finally:
+            latest.unpersist()
+
+    return consume(spark, cfg, "revisions", "messages", revise)
 
 
 def refresh_current(spark: SparkSession, cfg: PipelineConfig, number: int) -> None:
     """Write the snapshot after one batch of the history, from the snapshot before it."""
     versions = read_stored(spark, cfg, "close_versions").where(F.col("part") == number)
-    snapshot = next_snapshot(read_current_close(spark, cfg, before=number), versions)
+    before = read_current_close(spark, cfg, number, ["symbol", "trade_date", "close", "adj_close"])
+    snapshot = next_snapshot(before, versions)
     write_part(snapshot.select("*", F.lit(number).cast("long").alias("batch_id"),
                                F.lit(number % 2).cast("long").alias("slot")), cfg, "close_snapshots")
     refresh(spark, cfg, "close_snapshots", number % 2)
@@ -162,7 +223,7 @@ def enrich_quotes(spark: SparkSession, cfg: PipelineConfig) -> StreamingQuery:
     """
     def attach(batch: DataFrame, number: int) -> None:
         enriched = enrich(batch, read_current_close(spark, cfg),
-                          ["symbol", "trade_date", "close", "adj_close"])
+                          ["partition", "offset", "symbol", "trade_date", "close", "adj_close"])
         write_part(enriched.select("*", part(number)), cfg, "enriched_quotes")
         refresh(spark, cfg, "enriched_quotes", number)
 
