@@ -19,12 +19,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+# Rows that a Python worker holds at once come and go as Arrow batches of this size.  Bags of word
+# runs take several times their Arrow size in Python.
+BATCH_SIZE = "8m"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a working table below ``spark.checkpoint.dir`` and read it back.
 
     The files outlive a lost executor, so later stages never recompute what led to
     them.  They stay until the owner of that folder clears it.
     """
-    path = work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, label)
+    usual = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, usual)
+    return spark.read.schema(df.schema).parquet(path)
