@@ -54,21 +54,19 @@ def as_of_close(quotes: DataFrame, history: DataFrame, at: str = "ingested_at")
     Where several rows cover it the latest valid_from wins, then the highest
     close text; where none does the known columns are NULL.  Candidate rows are
     found by an equi-join on (symbol, UTC day): each history row is listed once
-    per day its validity touches within the quotes' date range, so a quote only
+    per day its validity touches and its symbol has quotes, so a quote only
     meets the few versions alive on its day, never all versions of its symbol.
     """
     keyed = quotes.where(F.col(KEY).isNotNull()).select(
         "ingest_seq", KEY, "close", at, utc_date(at).alias("__day"))
-    bounds = keyed.agg(F.min("__day").alias("lo"), F.max("__day").alias("hi")).first()
-    lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
-    start = F.greatest(utc_date("valid_from"), lo)
-    stop = F.least(F.coalesce(utc_date("valid_to"), hi), hi)
+    quoted = keyed.groupBy(KEY).agg(F.collect_set("__day").alias("__quoted"))
     alive = history.where(F.col(KEY).isNotNull()
                           & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
-    days = alive.select(
+    days = alive.join(quoted, KEY).select(
         KEY, "valid_from", "valid_to",
         F.col("close").alias("__known_close"), F.col("trade_date").alias("__known_date"),
-        F.explode(F.when(start <= stop, F.sequence(start, stop))).alias("__day"))
+        F.explode(F.filter("__quoted", lambda day: (day >= utc_date("valid_from")) & F.coalesce(
+            day <= utc_date("valid_to"), F.lit(True)))).alias("__day"))
     covers = (F.col("valid_from") <= F.col(at)) & (
         F.col("valid_to").isNull() | (F.col("valid_to") > F.col(at)))
     best = F.max(F.when(covers, F.struct("valid_from", "__known_close", "__known_date")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.prices import to_number
 from quotelake.functions.timeutil import utc_date
+from quotelake.operators.common import pick_latest
 
 
 def run_volume(parsed: DataFrame) -> DataFrame:
@@ -119,3 +120,28 @@ def stale_enrichment(enriched: DataFrame, snapshot: DataFrame) -> DataFrame:
         F.sum("__rows").alias("rows"),
         F.sum(F.when(differs, F.col("__rows")).otherwise(0)).alias("stale"),
         F.first("current_close", ignorenulls=True).alias("current_close"))
+
+
+def restatement_shift(enriched: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per symbol, how far close differences move if the latest close of the whole feed is used
+    instead of that of each quote's own run.
+
+    ``versions`` are the closes that the runs recorded, of which the latest of all is one.
+    """
+    latest = pick_latest(versions.where("symbol IS NOT NULL").select("symbol", "trade_date", "batch_id", "close"),
+                         ["symbol"], ["trade_date", "batch_id"])
+    restated = latest.select("symbol", to_number("close").alias("restated"))
+
+    def finite(x):
+        return F.coalesce(F.abs(x) < float("inf"), F.lit(False))
+
+    pairs = enriched.join(restated, "symbol").withColumns({
+        "price": to_number("close"), "frozen": to_number("latest_close")})
+    pairs = pairs.withColumns({"before": finite(F.col("frozen") - F.col("price")),
+                               "after": finite(F.col("restated") - F.col("price"))})
+    shift = F.when(F.col("before") & F.col("after"), F.abs(F.col("restated") - F.col("frozen")))
+    return pairs.select("symbol", "before", "after", shift.alias("shift")).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("quotes"), F.count("shift").alias("compared"),
+        F.count_if(F.col("before") != F.col("after")).alias("one_sided"),
+        F.count_if(F.col("shift") > 0).alias("changed"), F.avg("shift").alias("mean_abs_shift"),
+        F.max("shift").alias("max_abs_shift"))

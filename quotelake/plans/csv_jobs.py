@@ -55,7 +55,7 @@ def csv_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per dropped file: header, field counts, dates, empty and repeated lines."""
     lines = _lines(spark, tables_dir)
     data = is_data_line()
-    second = F.from_csv(F.col("line"), "a STRING, b STRING").getField("b")
+    second = F.from_csv(F.col("line"), "a STRING, b STRING", {"escape": '"'}).getField("b")
     counts = field_count("line")
     return lines.groupBy("file_name").agg(
         F.coalesce(F.max(F.when(F.col("line_no") == 1, F.col("line") == F.lit(CSV_HEADER))),

@@ -15,6 +15,7 @@ import os
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quotelake import schemas as S
 
+# Shuffled bytes that a rewrite puts in one file; the files themselves come out smaller.
+FILE_BYTES = "256m"
+ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 LAYERS = ("bronze", "silver", "gold")
 
 # Stored tables: name -> (layer, schema, partition columns)
@@ -299,12 +304,17 @@ def rewrite(spark: SparkSession, cfg: PipelineConfig, skip_stored: Callable[[Pip
     new = replace(cfg, generation=_new_name("g"), table_format=table_format or cfg.table_format,
                   first_batch=max(last or 0, cfg.first_batch))
     names = tables_in_use(spark, cfg)
-    for name in names:
-        partitions, rows = ALL_TABLES[name][2], read_stored(spark, cfg, name)
-        if "part" in partitions:
-            rows = rows.withColumn("part", F.lit(-1).cast("long"))
-        # Small files are merged and large ones cut by their size.
-        write_part(rows.hint("rebalance", *partitions), new, name)
+    usual_size = spark.conf.get(ADVISORY_SIZE)
+    spark.conf.set(ADVISORY_SIZE, FILE_BYTES)
+    try:
+        for name in names:
+            partitions, rows = ALL_TABLES[name][2], read_stored(spark, cfg, name)
+            if "part" in partitions:
+                rows = rows.withColumn("part", F.lit(-1).cast("long"))
+            # Small files are merged and large ones cut by their size.
+            write_part(rows.hint("rebalance", *partitions), new, name)
+    finally:
+        spark.conf.set(ADVISORY_SIZE, usual_size)
     skip_stored(new)
     number = _retire(spark, cfg, with_landing=False) + 1
     _switch(spark, cfg, new, number)
@@ -313,6 +323,20 @@ def rewrite(spark: SparkSession, cfg: PipelineConfig, skip_stored: Callable[[Pip
     return new
 
 
+def stored_files(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
+    """Rows, data files and their total size per table, and per month of the landing table."""
+    found = []
+    for name in tables_in_use(spark, cfg):
+        month = F.col("year_month") if name == "messages" else F.lit(None).cast("string")
+        files = read_stored(spark, cfg, name).groupBy(
+            month.alias("year_month"), F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_size").alias("size")).agg(F.count(F.lit(1)).alias("rows"))
+        found.append(files.groupBy("year_month").agg(
+            F.sum("rows").alias("rows"), F.count("path").alias("data_files"), F.sum("size").alias("data_bytes"))
+            .select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.union, found)
+
+
 def retired_folders(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     """Folders that no run uses any more: generation, kind, name, path, rows.
 

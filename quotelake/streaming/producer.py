@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.functions.csv_lines import is_data_line, quote_fields
 from quotelake.functions.json_codec import encode_quote
 from quotelake.schemas import MESSAGE_SCHEMA
-from quotelake.sources.csv_files import read_csv_lines_stream
+from quotelake.sources.csv_files import numbered_lines, read_csv_lines_stream
 from quotelake.sources.topic import BrokerOptions, write_message_folder, write_topic
 
+LINE_SCHEMA = "file_name string, line_no int, line string, modified timestamp, batch int"
+
 
 def folder_positions(lines: DataFrame, topic: str | None) -> DataFrame:
     """Lines with the topic columns that a broker would add, for publishing to a folder.
@@ -56,6 +59,24 @@ def publish_messages(messages: DataFrame, checkpoint: str, *, message_folder: st
     return writer.queryName(name).trigger(availableNow=True).start()
 
 
+def number_new_lines(spark: SparkSession, drop_folder: str, checkpoint: str) -> DataFrame:
+    """Store the numbered lines of all CSV files not read yet, and return them as a stream.
+
+    A batch that is processed again replaces its own lines.
+    """
+    stored = os.path.join(checkpoint, "lines")
+    spark.createDataFrame([], LINE_SCHEMA).write.mode("ignore").partitionBy("batch").parquet(stored)
+
+    def store(lines: DataFrame, batch: int) -> None:
+        (numbered_lines(lines).withColumn("batch", F.lit(batch)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(stored))
+
+    (read_csv_lines_stream(spark, drop_folder).writeStream.foreachBatch(store)
+     .option("checkpointLocation", os.path.join(checkpoint, "files")).queryName("producer-lines")
+     .trigger(availableNow=True).start().awaitTermination())
+    return spark.readStream.schema(LINE_SCHEMA).parquet(stored).drop("batch")
+
+
 def publish_csv_folder(spark: SparkSession, drop_folder: str, checkpoint: str, *,
                        message_folder: str | None = None, topic: str | None = None,
                        broker: BrokerOptions | None = None) -> StreamingQuery:
@@ -65,8 +86,8 @@ def publish_csv_folder(spark: SparkSession, drop_folder: str, checkpoint: str, *
     folder.  The checkpoint records the files already read, so a restart
     publishes only new files.
     """
-    lines = read_csv_lines_stream(spark, drop_folder)
+    lines = number_new_lines(spark, drop_folder, checkpoint)
     messages = csv_messages(lines) if broker else csv_messages(
         folder_positions(lines, topic), MESSAGE_SCHEMA.fieldNames()[2:])
-    return publish_messages(messages, checkpoint, message_folder=message_folder, topic=topic,
-                            broker=broker, name="producer")
+    return publish_messages(messages, os.path.join(checkpoint, "messages"), message_folder=message_folder,
+                            topic=topic, broker=broker, name="producer")

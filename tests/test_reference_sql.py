@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from quotelake.plans import csv_jobs, history_jobs, message_jobs, quote_jobs
+from quotelake.plans import csv_jobs, history_jobs, message_jobs, price_reports, quote_jobs
 from tests.compare import assert_same
 
 
 def _pairs():
     out = []
-    for module in (quote_jobs, history_jobs, message_jobs, csv_jobs):
+    for module in (quote_jobs, history_jobs, message_jobs, csv_jobs, price_reports):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = name[:-4].lower()

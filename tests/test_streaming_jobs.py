@@ -10,7 +10,7 @@ from quotelake.schemas import MESSAGE_SCHEMA
 from quotelake.sources.tables import PipelineConfig
 from quotelake.sources.topic import read_message_folder
 from quotelake.streaming.pipeline import DailyRefresh
-from quotelake.streaming.producer import publish_csv_folder
+from quotelake.streaming.producer import number_new_lines, publish_csv_folder
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2024, 1, 1, tzinfo=UTC)
@@ -101,6 +101,29 @@ def test_producer_publishes_each_data_line_once(spark):
     assert spark.read.parquet(out).count() == 3
 
 
+def test_a_large_file_is_numbered_across_splits(spark):
+    root = tempfile.mkdtemp(prefix="splits-test-")
+    drop = os.path.join(root, "drop")
+    os.makedirs(os.path.join(drop, "day"))
+    lines = ["Symbol,D"] + ["" if i % 97 == 0 else f"S{i},é" * (1 + i % 5) for i in range(20_000)]
+    for name, end in (("day/large.csv", "\r\n"), ("small.csv", "")):
+        with open(os.path.join(drop, name), "w", encoding="utf-8", newline="") as f:
+            f.write((end or "\n").join(lines if end else lines[:3]) + end)
+    usual = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in usual:
+            spark.conf.set(key, "20000")
+        got = number_new_lines(spark, drop, os.path.join(root, "checkpoint"))
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+    assert got.isStreaming
+    rows = spark.read.parquet(os.path.join(root, "checkpoint", "lines")).collect()
+    assert sorted((r.file_name, r.line_no, r.line) for r in rows) == sorted(
+        [("day/large.csv", i, x) for i, x in enumerate(lines, 1)]
+        + [("small.csv", i, x) for i, x in enumerate(lines[:3], 1)])
+
+
 def test_plain_csv_stream_binds_fields_by_position(spark):
     from quotelake.schemas import CSV_SCHEMA
     from quotelake.sources.csv_files import read_csv_stream
