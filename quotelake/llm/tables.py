@@ -11,20 +11,21 @@ import quotelake
 from quotelake.session import work_dir
 
 
+# Python workers get their rows in Arrow batches of this size.  Both sides hold several times as much
+# while they convert one, and the JVM keeps the buffers of the largest it has sent.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stored table.  Python workers are told where this package lies, so that a session
-    started from any folder finds it, provided it is installed at the same path everywhere."""
+    started from any folder finds it, provided it is installed at the same path everywhere.
+    The session sends them small batches from now on."""
+    spark.conf.set(BATCH_SETTING, BATCH_SIZE)
     package = os.path.dirname(os.path.dirname(os.path.abspath(quotelake.__file__)))
     spark.sparkContext.environment.setdefault("PYTHONPATH", package)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-# Rows that a Python worker holds at once come and go as Arrow batches of this size.  Bags of word
-# runs take several times their Arrow size in Python.
-BATCH_SIZE = "8m"
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a working table below ``spark.checkpoint.dir`` and read it back.
 
@@ -32,10 +33,5 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     them.  They stay until the owner of that folder clears it.
     """
     spark, path = df.sparkSession, work_dir(df.sparkSession, label)
-    usual = spark.conf.get(BATCH_SETTING)
-    spark.conf.set(BATCH_SETTING, BATCH_SIZE)
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(BATCH_SETTING, usual)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
