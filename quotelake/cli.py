@@ -1,4 +1,4 @@
-"""Command line: refresh an environment, publish CSV files, or reset an environment.
+"""Command line: refresh an environment, publish CSV files, reset or rewrite an environment's tables.
 
     python -m quotelake.cli refresh --root /shared/quotes --env prod \
         --messages /shared/topic-folder [--at 2024-03-29T07:37:44+00:00]
@@ -7,6 +7,8 @@
     python -m quotelake.cli publish --drop /shared/incoming --messages /shared/topic-folder \
         --checkpoint /shared/quotes/prod/producer
     python -m quotelake.cli reset --root /shared/quotes --env prod
+    python -m quotelake.cli rewrite --root /shared/quotes --env prod [--format orc]
+    python -m quotelake.cli retired --root /shared/quotes --env prod
 
 Each call is one application run: it drains the input available now and stops.
 """
@@ -17,7 +19,7 @@ import argparse
 import datetime as dt
 
 from quotelake.session import build_session
-from quotelake.sources.tables import PipelineConfig, current_generation
+from quotelake.sources.tables import PipelineConfig, retired_folders
 from quotelake.sources.tables import reset as reset_tables
 from quotelake.sources.topic import BrokerOptions, read_message_folder, read_topic
 from quotelake.streaming.pipeline import DailyRefresh
@@ -36,7 +38,10 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="one run of the daily refresh")
     reset = sub.add_parser("reset", help="empty an environment; the next refresh replays the topic")
-    for p in (refresh, reset):
+    rewrite = sub.add_parser("rewrite", help="copy all tables to few large files, or to another format")
+    rewrite.add_argument("--format", help="table format from now on, such as orc")
+    retired = sub.add_parser("retired", help="list folders that no run uses any more")
+    for p in (refresh, reset, rewrite, retired):
         p.add_argument("--root", required=True)
         p.add_argument("--env", default="dev")
     refresh.add_argument("--at", help="clock of the run (ISO instant); default: now")
@@ -53,7 +58,14 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session("quotelake")
     if args.command == "reset":
         cfg = PipelineConfig(root=args.root, env=args.env)
-        reset_tables(spark, current_generation(spark, cfg))
+        reset_tables(spark, cfg)
+        return
+    if args.command == "retired":
+        retired_folders(spark, PipelineConfig(root=args.root, env=args.env)).show(1000, truncate=False)
+        return
+    if args.command == "rewrite":
+        # No topic is read: what is stored moves.
+        DailyRefresh(spark, PipelineConfig(root=args.root, env=args.env), lambda s: None).rewrite(args.format)
         return
     broker = _broker(args)
     if args.command == "publish":

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -230,9 +231,18 @@ def setup(spark: SparkSession, cfg: PipelineConfig) -> None:
         publish_view(spark, cfg, name)
 
 
+def is_stored(spark: SparkSession, cfg: PipelineConfig, name: str) -> bool:
+    """Whether the environment has this table."""
+    try:
+        read_stored(spark, cfg, name)
+    except AnalysisException:  # there is no such folder
+        return False
+    return True
+
+
 def tables_in_use(spark: SparkSession, cfg: PipelineConfig) -> list[str]:
     """The five tables, and those of the optional stages that the environment has used."""
-    return [*TABLES, *(name for name in OPTIONAL_TABLES if spark.catalog.tableExists(cfg.qualified(name)))]
+    return [*TABLES, *(name for name in OPTIONAL_TABLES if is_stored(spark, cfg, name))]
 
 
 def read_current_close(spark: SparkSession, cfg: PipelineConfig, before: int | None = None,
@@ -265,11 +275,10 @@ def _switch(spark: SparkSession, old: PipelineConfig, new: PipelineConfig, numbe
     """Record a new generation and let the catalog's tables and views follow it."""
     _append(spark, new, "generations", GENERATION_SCHEMA,
             [(number, new.generation, new.landing, new.table_format, new.first_batch)])
-    optional = [name for name in tables_in_use(spark, old) if name in OPTIONAL_TABLES]
-    for name in [*TABLES, *optional]:
+    for name in ALL_TABLES:
         spark.sql(f"DROP TABLE IF EXISTS {old.qualified(name)}")
     setup(spark, new)
-    for name in optional:
+    for name in tables_in_use(spark, new):
         ensure_table(spark, new, name)
 
 

@@ -82,8 +82,11 @@ class DailyRefresh:
         self.spark = spark
         self.source = source
         self.resend_window = resend_window
-        self.clean, self.revisions, self.alert_percent = clean, revisions, alert_percent
         self._follow(T.current_generation(spark, cfg))
+        # An environment keeps the optional tables that it has, whoever runs it.
+        self.clean = clean or T.is_stored(spark, self.cfg, "quarantine")
+        self.revisions = revisions or T.is_stored(spark, self.cfg, "close_revisions")
+        self.alert_percent = alert_percent
         T.setup(spark, self.cfg)
 
     def _follow(self, cfg: T.PipelineConfig) -> None:

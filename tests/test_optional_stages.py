@@ -45,7 +45,8 @@ def test_revisions_open_only_on_a_change(spark, folders):
     run.run(T1)
     forget_last_batch(run.cfg.checkpoint("revisions"))
     run.revise()
-    run.rewrite("orc")
+    job(spark, folders, "revised").rewrite("orc")  # by an operator, who need not know the job's options
+    run = job(spark, folders, "revised", revisions=True)
     send(spark, folders[0], 20, [("A", "2024-01-02", "2.0"), ("A", "2023-12-29", None)])
     run.run(T2)
     got = {(r.symbol, str(r.trade_date), r.revision, r.close, r.valid_from.astimezone(UTC),
