@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Each task splits its texts into words and keeps a table of the distinct words it has met.
-A word is run through the merges once, when it enters the table; texts are then encoded by
-looking their words up and joining the ids in word order.  Decoding looks each id up in the
-vocabulary's id-to-piece table and joins the pieces.
+Spark splits all texts into words and counts the distinct ones.  Words that occur more than once go
+into a table, the most frequent first and up to ``TABLE_BYTES``, and each is run through the merges
+once.  The table is broadcast, and texts are encoded by looking their words up in it and joining
+the ids in word order.  Words outside the table are merged where they stand, with the same ids.
+Decoding looks each id up in the vocabulary's id-to-piece table and joins the pieces.
 
 Ids are packed as little-endian unsigned 32-bit integers in one binary value per text, the
 layout of token files on disk.  A null text reads as empty and gives no ids.
@@ -15,8 +16,10 @@ import json
 import os
 import re
 from array import array
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,11 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from quotelake.llm.tables import read_table
+from quotelake.llm.tables import read_table, stored
 
 VOCABULARY = "byte_bpe_50k.json"
-MAX_WORDS = 500_000        # distinct words a task remembers before it starts a new table
-TEXTS_AT_ONCE = 200        # texts whose new words are encoded together
+TABLE_BYTES = 16 << 20     # words and ids in the broadcast table; a worker needs ten times as much
+LONGEST_WORD = 50          # characters; longer words, such as texts without spaces, rarely recur
+TEXTS_AT_ONCE = 200        # texts whose ids are handed on together
 
 # How byte-level BPE parts a text before merging: contractions, letters, digits, other marks
 # (each with one space in front) and white space.
@@ -43,8 +47,8 @@ CUT = re.compile(rf"(?<![{SPACE}]) | (?![{SPACE}]|\Z)")
 INNER_SPACE = re.compile(rf"[{SPACE}] (?:[{SPACE}]|\Z)")
 
 
-class WordTable:
-    """Encodes texts word by word; every distinct word is encoded once."""
+class WordEncoder:
+    """Splits texts into words and encodes them, with the help of a table of known words."""
 
     def __init__(self, tokenizer_json: str):
         special = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
@@ -55,7 +59,6 @@ class WordTable:
                                         special_tokens={})
         self.special = {s: array("I", [i]).tobytes() for s, i in special.items()}
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.ids: dict[str, bytes] = {}
 
     def words(self, text: str) -> list[str]:
         """Pieces of the text that the merges never cross; all but the first begin with a space."""
@@ -73,19 +76,33 @@ class WordTable:
             found += [part] if part in self.special else self.words(part)
         return found
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self.split(t) for t in texts]
-        if len(self.ids) > MAX_WORDS:
-            self.ids = {}
-        for word in set().union(*split) - self.ids.keys():
-            self.ids[word] = self.special.get(word) or array(
-                "I", self.merges.encode_ordinary(word)).tobytes()
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+    def merge(self, word: str) -> bytes:
+        return self.special.get(word) or array("I", self.merges.encode_ordinary(word)).tobytes()
+
+
+class WordTable(dict):
+    """Ids by word.  Words that it does not hold are merged each time, so it never grows."""
+
+    def __init__(self, encoder: WordEncoder, known: bytes):
+        rows = pa.ipc.open_stream(known).read_all()
+        super().__init__(zip(rows.column("word").to_pylist(), rows.column("ids").to_pylist()))
+        self.encoder = encoder
+
+    def __missing__(self, word: str) -> bytes:
+        return self.encoder.merge(word)
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, self.encoder.split(text)))
 
 
 @lru_cache(maxsize=1)
-def word_table(tokenizer_json: str) -> WordTable:
-    return WordTable(tokenizer_json)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    return WordEncoder(tokenizer_json)
+
+
+@lru_cache(maxsize=1)
+def word_table(tokenizer_json: str, known: bytes) -> WordTable:
+    return WordTable(word_encoder(tokenizer_json), known)
 
 
 @lru_cache(maxsize=1)
@@ -110,22 +127,70 @@ def read_vocabulary(tokenizer_dir: str | None = None, name: str = VOCABULARY) ->
         return f.read()
 
 
+def recurring_words(docs: DataFrame, tokenizer_json: str, text: str = "text") -> DataFrame:
+    """The distinct words that occur more than once in all texts: word, n, ids."""
+    vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = word_encoder(vocabulary.value).split
+        for batch in batches:
+            words = Counter(chain.from_iterable(split(t) for t in batch.column(0).to_pylist() if t))
+            kept = [w for w in words if len(w) <= LONGEST_WORD]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(kept, pa.string()), pa.array(map(words.__getitem__, kept), pa.int64())],
+                ["word", "n"])
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(vocabulary.value)
+        for batch in batches:
+            ids = pa.array(map(encoder.merge, batch.column(0).to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], ["word", "n", "ids"])
+
+    counts = (docs.select(text).mapInArrow(count, "word string, n long")
+              .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    return counts.mapInArrow(merge, "word string, n long, ids binary")
+
+
+def most_frequent(words: DataFrame, max_bytes: int = TABLE_BYTES) -> bytes:
+    """The most frequent words with their ids, at most ``max_bytes`` of both, as an Arrow stream.
+
+    Words are taken in classes of similar frequency; the first class that does not fit ends the table.
+    """
+    frequency = F.floor(8 * F.log2("n"))
+    classes = words.groupBy(frequency.alias("class")).agg(
+        F.sum(F.octet_length("word") + F.octet_length("ids")).alias("bytes")).collect()
+    least, left = float("inf"), max_bytes
+    for row in sorted(classes, key=lambda r: -r["class"]):
+        left -= row["bytes"]
+        if left < 0:
+            break
+        least = row["class"]
+    rows = words.where(frequency >= F.lit(least)).select("word", "ids").toArrow()
+    stream = pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, rows.schema) as writer:
+        writer.write_table(rows)
+    return stream.getvalue().to_pybytes()
+
+
 def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text",
                  ids: str = "token_ids") -> DataFrame:
     """All columns of ``docs`` with the packed ids of ``text`` in column ``ids``.
 
-    A column already named ``ids`` is replaced.  Rows are kept one for one.
+    A column already named ``ids`` is replaced.  Rows are kept one for one.  The call itself reads all
+    texts once, to build the table of words; the result reads them again.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    context = docs.sparkSession.sparkContext
+    known = context.broadcast(most_frequent(stored(recurring_words(docs, tokenizer_json, text), "words")))
+    vocabulary = context.broadcast(tokenizer_json)
     kept = docs.select([c for c in docs.columns if c != ids])
     at = kept.columns.index(text)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_table(vocabulary.value)
+        table = word_table(vocabulary.value, known.value)
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(i, TEXTS_AT_ONCE)
-                packed = table.encode([t or "" for t in part.column(at).to_pylist()])
+                packed = [table.encode(t or "") for t in part.column(at).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(packed, pa.binary())],
                                                  [*part.schema.names, ids])
 

@@ -29,6 +29,21 @@ def test_ids_and_decoded_text_match_the_library(spark):
         assert row.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_the_word_table_is_bounded_and_changes_no_ids(spark, monkeypatch):
+    # The last text has no spaces: one long word, which no table holds.
+    texts = ["the cat sat on the mat", "the dog sat", None, "\u4e2d\u6587" * 3000, "\u4e2d\u6587" * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    vocabulary = bpe.read_vocabulary()
+    words = bpe.recurring_words(docs, vocabulary)
+    assert {r.word: r.n for r in words.collect()} == {"the": 2, " sat": 2}
+    whole = bpe.WordTable(bpe.word_encoder(vocabulary), bpe.most_frequent(words))
+    assert set(whole) == {"the", " sat"}
+    assert not bpe.WordTable(bpe.word_encoder(vocabulary), bpe.most_frequent(words, 5))
+    expected = bpe.encode_texts(docs, vocabulary).collect()
+    monkeypatch.setattr(bpe.most_frequent, "__defaults__", (0,))
+    assert bpe.encode_texts(docs, vocabulary).collect() == expected
+
+
 def test_no_documents_give_no_tokens(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.token_digests(docs, bpe.read_vocabulary()).count() == 0
