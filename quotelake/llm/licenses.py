@@ -66,6 +66,45 @@ NOTICES = [
      "will the authors be held liable for any damages arising from the use of this software. "
      "Permission is granted to anyone to use this software for any purpose"),
 ]
+# Passages from the bodies of long licenses, so that a copy without its title is known too.  Where such
+# a body names another license, the passage around that name shows that it is only mentioned.
+PASSAGES = [
+    ("Apache-2.0", "You must retain, in the Source form of any Derivative Works that You distribute, all "
+     "copyright, patent, trademark, and attribution notices from the Source form of the Work, excluding "
+     "those notices that do not pertain to any part of the Derivative Works"),
+    ("Apache-2.0", "Unless You explicitly state otherwise, any Contribution intentionally submitted for "
+     "inclusion in the Work by You to the Licensor shall be under the terms and conditions of this "
+     "License, without any additional terms or conditions"),
+    ("GPL-2.0", "You must cause any work that you distribute or publish, that in whole or in part "
+     "[contains or is derived from the Program] or any part thereof, to be licensed as a whole at no "
+     "charge to all third parties under the terms of this License"),
+    ("GPL-2.0", "if a patent license would not permit royalty-free redistribution of the Program by all "
+     "those who receive copies directly or indirectly through you, then the only way you could satisfy "
+     "both it and this License would be to refrain entirely from [distribution of the Program]"),
+    ("GPL-3.0", "The [GNU General Public License is a free, copyleft license] for software and other kinds "
+     "of works"),
+    ("GPL-3.0", "you have permission to link or combine any covered work with a work licensed under "
+     "[version 3 of the GNU Affero General Public License] into a single combined work, and to convey the "
+     "resulting work"),
+    ("AGPL-3.0", "if you modify the Program, your modified version must prominently offer all users "
+     "[interacting with it remotely through a computer network] (if your version supports such "
+     "interaction) an opportunity to receive the Corresponding Source of your version"),
+    ("LGPL-2.1", "you may also [combine or link a \"work that uses the Library\"] with the Library to "
+     "produce a work containing portions of the Library, and distribute that work under terms of your "
+     "choice"),
+    ("LGPL-2.0", "you may also [compile or link a \"work that uses the Library\"] with the Library to "
+     "produce a work containing portions of the Library, and distribute that work under terms of your "
+     "choice"),
+    ("CC0-1.0", "Affirmer hereby [overtly, fully, permanently, irrevocably and unconditionally waives], "
+     "abandons, and surrenders all of Affirmer's Copyright and Related Rights"),
+    ("LGPL-3.0", "You may convey a covered work under sections 3 and 4 of this License without being "
+     "[bound by section 3 of the GNU GPL]"),
+    ("MPL-2.0", "\"Secondary License\" means either the [GNU General Public License, Version 2.0, the GNU "
+     "Lesser General Public License, Version 2.1, the GNU Affero General Public License, Version 3.0], or "
+     "any later versions of those licenses"),
+    ("MPL-2.0", "You must inform recipients that the Source Code Form of the [Covered Software is governed "
+     "by the terms of this License], and how they can obtain a copy of this License"),
+]
 # Names by which short notices call a license.
 NAMES = {
     "Apache-1.1": ["Apache License, Version 1.1", "Apache License 1.1"],
@@ -109,7 +148,7 @@ def all_notices() -> list[tuple[str, str]]:
             found += [(f"CC-{terms}-{version}", f"Licensed under [CC {terms} {version}]."),
                       (f"CC-{terms}-{version}", "This work is licensed under a Creative Commons "
                        f"[{words} {version}] International License.")]
-    return found + NOTICES
+    return found + NOTICES + PASSAGES
 
 
 TEMPLATES = all_notices()

@@ -100,6 +100,14 @@ def test_notices_survive_insertions(spark):
     assert [(n.license, n.start) for n in got[4]] == [("Apache-2.0", 6000)]
 
 
+def test_bodies_of_long_licenses_are_known_and_mentions_do_not_count():
+    known = licenses.templates(licenses.TEMPLATES)
+    for license, passage in licenses.PASSAGES:
+        # Made-up line breaks and section numbers, as in a copy of the whole license.
+        text = "  3.1. Terms\n" + passage.translate(str.maketrans(" ", "\n", "[]")) + ".\n  3.2. More terms"
+        assert {n.license for n in licenses.find_notices(text, known)} == {license}, passage
+
+
 def test_licenses_are_told_apart():
     known = licenses.templates(licenses.TEMPLATES)
     gpl = ("This program is free software: you can redistribute it and/or modify it under the terms "
