@@ -20,7 +20,7 @@ def conversations() -> list[tuple]:
 def test_turns_and_targets_are_read_back_exactly(spark):
     rows = conversations()
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    for new, history in ((2048, 512), (100, 100), (50, 0)):
+    for new, history in ((8192, 1024), (640, 120), (50, 0)):
         got = {r.conv_id: r for r in chat.read_back(chat.format_windows(turns, new, history)).collect()}
         assert set(got) == {1, 2, 3, 4, None}
         for conv, row in got.items():
@@ -32,11 +32,38 @@ def test_turns_and_targets_are_read_back_exactly(spark):
             assert row.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
 
 
+def test_windows_keep_to_their_limit_unless_one_turn_is_too_long(spark):
+    turns = spark.createDataFrame(conversations(), "conv_id long, turn long, role string, text string")
+    for limit, history in ((8192, 1024), (1000, 187), (400, 0)):
+        windows = chat.format_windows(turns, limit, history).collect()
+        for w in windows:
+            shown = [t + "</turn>\n" for t in w.formatted.split("</turn>\n")[:-1]]
+            sizes = [len(t.encode()) for t in shown]
+            system = shown[0].startswith("<turn system>")
+            assert sum(sizes) <= limit or len(shown) - w.repeated == 1 and sizes[-1] > limit / 4
+            assert sum(sizes[system:w.repeated]) <= history
+        long = [w for w in windows if w.conv_id == 1]
+        assert len(long) > 3
+        # Windows are well filled, and all but the first repeat what came before if they may.
+        assert sum(len(w.formatted) for w in long) / len(long) > limit / 4
+        if history == 1024:
+            assert all(w.repeated for w in sorted(long, key=lambda w: w.window)[1:])
+
+
+def test_given_tokens_fill_windows_further(spark):
+    turns = spark.createDataFrame([(1, i, "user", "word " * 40, 40) for i in range(200)],
+                                  "conv_id long, turn long, role string, text string, n long")
+    by_bytes, by_tokens = chat.format_windows(turns, 2000, 0), chat.format_windows(turns, 2000, 0, "n")
+    assert by_tokens.count() * 3 < by_bytes.count()
+    digests = [chat.read_back(w).drop("formatted_chars").collect() for w in (by_bytes, by_tokens)]
+    assert digests[0] == digests[1]
+
+
 def test_windows_open_with_the_system_turn_and_repeat_history(spark):
     turns = spark.createDataFrame([r for r in conversations() if r[0] == 2],
                                   "conv_id long, turn long, role string, text string")
-    windows = chat.format_windows(turns, 1200, 1200).orderBy("window").collect()
+    windows = chat.format_windows(turns, 6000, 1100).orderBy("window").collect()
     assert len(windows) > 2
     assert all(w.formatted.startswith("<turn system>be brief</turn>") for w in windows)
-    assert windows[0].repeated == 0 and all(w.repeated >= 2 for w in windows[1:])
+    assert windows[0].repeated == 0 and all(w.repeated >= 1 for w in windows[1:])
     assert chat.format_windows(turns.limit(0)).count() == 0
