@@ -1,7 +1,8 @@
-"""Price series per symbol: monthly bars and performance over daily closes.
+"""Price series per symbol: bars, performance, trend, market beta, and comparison of sources.
 
-A symbol's series is never sorted in one task.  It is cut into calendar years, each year gives a
-summary of fixed size, and only the summaries of a symbol are put in order.
+Quotes are first reduced to one close per symbol and day.  For performance, even that series is not
+sorted in one task.  It is cut into calendar years, each year gives a summary of fixed size, and only the
+summaries of a symbol are put in order.
 """
 
 from __future__ import annotations
@@ -77,3 +78,70 @@ def monthly_bars(quotes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"), F.min_by("open", "trade_date").alias("open"),
         F.max("high").alias("high"), F.min("low").alias("low"), F.max_by("close", "trade_date").alias("close"),
         F.sum("volume").alias("volume"))
+
+
+def trend(closes: DataFrame) -> DataFrame:
+    """Every daily close with its moving averages and the range of the past 52 weeks.
+
+    ``closes``: symbol, trade_date, price, one row per day.  Averages over 20 and 50 closes stay NULL until
+    there are as many.  A symbol has at most one row per calendar day here, so its windows stay small
+    however often it was quoted.
+    """
+    order = Window.partitionBy("symbol").orderBy("trade_date")
+    year = Window.partitionBy("symbol").orderBy(F.unix_date("trade_date")).rangeBetween(-363, 0)
+
+    def average(days: int) -> F.Column:
+        last = order.rowsBetween(1 - days, 0)
+        return F.when(F.count("price").over(last) == days, F.avg("price").over(last))
+
+    return closes.select(
+        "symbol", "trade_date", F.col("price").alias("close"), average(20).alias("ma_20"),
+        average(50).alias("ma_50"), F.max("price").over(year).alias("high_52w"),
+        F.min("price").over(year).alias("low_52w"))
+
+
+def market_beta(closes: DataFrame, max_gap_days: int = 7, min_returns: int = 20) -> DataFrame:
+    """Beta and correlation of every symbol's daily returns with the mean return of all symbols.
+
+    A return needs an earlier close at most ``max_gap_days`` before.  Symbols with fewer than
+    ``min_returns`` are left out.  What a constant series leaves undefined is NULL.
+    """
+    order = Window.partitionBy("symbol").orderBy("trade_date")
+    before = F.when(F.date_diff("trade_date", F.lag("trade_date").over(order)) <= max_gap_days,
+                    F.lag("price").over(order))
+    returns = closes.select("symbol", "trade_date", (100 * (F.col("price") / before - 1)).alias("change")) \
+        .where("change IS NOT NULL")
+    market = returns.groupBy("trade_date").agg(F.avg("change").alias("market"))
+    moves = F.min("market") < F.max("market")
+    # The built-in correlation fails on a constant series.
+    deviations = F.stddev_pop("change") * F.stddev_pop("market")
+    return (returns.join(market, "trade_date").groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.when(moves, F.try_divide(F.covar_pop("change", "market"), F.var_pop("market"))).alias("beta"),
+        F.when(moves & (F.min("change") < F.max("change")),
+               F.try_divide(F.covar_pop("change", "market"), deviations)).alias("correlation")).where(F.col("days") >= min_returns))
+
+
+def compare_sources(sources: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """One row per symbol and trading day that any source has, with each source's last close.
+
+    ``sources`` maps a name to quotes (symbol, trade_date, close) and the columns that order their
+    arrival.  ``spread_pct`` is how far the highest usable close lies above the lowest, in percent.
+    Every source is reduced to one row per day before the sources meet in one more aggregate.
+    """
+    last = None
+    for name, (quotes, order) in sources.items():
+        known = quotes.where("symbol IS NOT NULL AND trade_date IS NOT NULL").select(*DAY, "close", *order)
+        one = pick_latest(known, DAY, order).select(*DAY, "close", F.lit(name).alias("source"))
+        last = one if last is None else last.union(one)
+
+    def of(name: str, value: F.Column) -> F.Column:
+        return F.max(F.when(F.col("source") == name, value))
+
+    price = finite(to_number("close"))
+    price = F.when(price > 0, price)
+    high, low = F.max(price), F.min(price)
+    return last.groupBy(*DAY).agg(
+        *(of(n, F.col("close")).alias(f"{n}_close") for n in sources),
+        *(F.coalesce(of(n, F.lit(True)), F.lit(False)).alias(f"in_{n}") for n in sources),
+        F.when(F.count(price) > 1, 100 * (high - low) / low).alias("spread_pct"))

@@ -24,11 +24,11 @@ def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, decimals=6):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return round(v, decimals)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -42,13 +42,13 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, sql: str, tables_dir: str) -> int:
+def assert_same(df, sql: str, tables_dir: str, decimals: int = 6) -> int:
     """Assert equal column names and equal row multisets; returns the row count."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, tables_dir)
     assert s_cols == d_cols, (s_cols, d_cols)
-    left = Counter(tuple(_norm(v) for v in r) for r in s_rows)
-    right = Counter(tuple(_norm(v) for v in r) for r in d_rows)
+    left = Counter(tuple(_norm(v, decimals) for v in r) for r in s_rows)
+    right = Counter(tuple(_norm(v, decimals) for v in r) for r in d_rows)
     only_spark = list((left - right).elements())[:5]
     only_duck = list((right - left).elements())[:5]
     assert left == right, f"spark-only {only_spark}\nduckdb-only {only_duck}"

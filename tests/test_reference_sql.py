@@ -20,16 +20,18 @@ def _pairs():
 
 
 PAIRS = _pairs()
+# Means of prices often lie halfway between two numbers of six decimals.
+DECIMALS = {price_reports.index_trend_report: 9}
 
 
 @pytest.mark.parametrize("job, sql", PAIRS)
 def test_matches_reference_on_odd_rows(spark, odd, job, sql):
-    assert_same(job(spark, odd), sql, odd)
+    assert_same(job(spark, odd), sql, odd, DECIMALS.get(job, 6))
 
 
 @pytest.mark.parametrize("job, sql", PAIRS)
 def test_matches_reference_at_sf001(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), sql, sf001)
+    assert_same(job(spark, sf001), sql, sf001, DECIMALS.get(job, 6))
 
 
 def test_csv_to_gold_reference_matches_library(spark, sf001):
