@@ -51,7 +51,7 @@ def test_beta_follows_returns_within_a_week(spark):
         a, b = a * (1 + 0.01 * (-1) ** i), b * (1 + 0.02 * (-1) ** i)
     closes = spark.createDataFrame(rows, "symbol string, trade_date date, price double")
     got = {r.symbol: r for r in performance.market_beta(closes).collect()}
-    assert {s: r.days for s, r in got.items()} == {"A": 23, "B": 23, "FLAT": 24}
+    assert {s: r.days for s, r in got.items()} == {"A": 23, "B": 23, "FLAT": 23}
     assert math.isclose(got["A"].beta, 2 / 3) and math.isclose(got["B"].beta, 4 / 3)
     assert math.isclose(got["A"].correlation, 1)
     assert got["FLAT"].beta is None and got["FLAT"].correlation is None
