@@ -46,12 +46,15 @@ def shard_of(key, shards: int):
 
 
 def assign_shards(rows: DataFrame, key: str, shards: int, column: str = "shard") -> DataFrame:
-    """All rows with their shard.  Equal keys share a shard, null keys too."""
+    """All rows with their shard.  Equal keys share a shard, null keys too.
+
+    An existing column of that name is replaced.
+    """
     return rows.withColumn(column, shard_of(F.xxhash64(key), shards))
 
 
 def number_slots(rows: DataFrame, shard: str = "shard") -> DataFrame:
-    """Give the rows of every shard gapless numbers from 0, in column ``slot``.
+    """Give the rows of every shard gapless numbers from 0, in column ``slot``, which they must not have yet.
 
     Equal rows are first counted, so that a row repeated any number of times is one row of
     the shuffle.  The distinct rows of a shard are spread over hash ranges that grow in number
