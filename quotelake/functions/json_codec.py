@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,67 +62,72 @@ def _bare(names: str) -> str:
 
 def plain_number(number: Column) -> Column:
     """The shortest decimal text of a JSON number: all its digits, no exponent, no spare zeros."""
-    whole = F.regexp_extract(number, r"^-?([0-9]+)", 1)
-    part = F.regexp_extract(number, r"[.]([0-9]+)", 1)
+    whole = F.length(F.regexp_extract(number, "[0-9]+", 0))
     power = F.coalesce(F.regexp_extract(number, r"[eE][+]?(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    digits, point = F.concat(whole, part), F.length(whole) + power
-    # Zeros on both sides, so that the point always falls between two digits.
-    left = F.greatest(-point, F.lit(0)) + 1
-    padded = F.concat(F.repeat(F.lit("0"), left), digits,
-                      F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0))))
-    text = F.concat(F.substring(padded, F.lit(1), left + point), F.lit("."),
-                    F.substring(padded, left + point + 1, F.length(padded)))
-    trimmed = F.regexp_replace(F.regexp_replace(text, "^0+(?=[0-9])", ""), "[.]?0*$", "")
-    trimmed = F.when(text.rlike("^0*[.]0*$"), F.lit("0")).otherwise(trimmed)
-    signed = F.when(number.startswith("-") & (trimmed != "0"), F.concat(F.lit("-"), trimmed)).otherwise(trimmed)
-    return F.when(F.abs(power) <= LARGEST_EXPONENT, signed).otherwise(number)
-
-
-def _as_sent(field: Column, raw: Column, wire: str) -> Column:
-    """A member's text; one that was sent as a bare number gets its shortest decimal text.
+
+    def text(power: Column) -> Column:
+        # Zeros on both sides, so that the point always falls between two digits.
+        zeros = F.repeat(F.lit("0"), F.abs(power))
+        digits = F.concat(zeros, F.regexp_replace(number, "^-|[.]|[eE].*", ""), zeros)
+        pointed = F.overlay(digits, F.lit("."), F.abs(power) + power + whole + 1, F.lit(0))
+        text = F.concat(F.regexp_extract(number, "^-?", 0), pointed)
+        for spare, kept in (("^(-?)0+(?=[0-9])", "$1"), ("[.]?0*$", ""), ("^-0$", "0")):
+            text = F.regexp_replace(text, spare, kept)
+        return F.when(power.between(-LARGEST_EXPONENT, LARGEST_EXPONENT), text).otherwise(number)
+
+    return _once(power, text)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed and planned once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _as_sent(raw: Column, parsed: Column) -> Column:
+    """The parsed struct, in which members sent as bare numbers have their shortest decimal text.
 
     The parser turns bare numbers into a DOUBLE's text, so their digits are read from the body.
     """
-    def text(field: Column) -> Column:
-        sent = F.regexp_extract(raw, _bare(re.escape(wire)), 1)
+    def text(member: Column) -> Column:
+        field, sent = member["field"], member["sent"]
         same = sent.try_cast("double") == field.try_cast("double")
         return F.when(field.rlike(f"^{NUMBER}$") & same, plain_number(sent)).otherwise(field)
 
-    # In a lambda, this rare case stays out of the code generated for every row.
-    return F.transform(F.array(field), text)[0]
+    # All members go through one expression: planning a copy for each takes longer than a small batch.
+    numbers = [name for name in WIRE_FIELDS if name != "Date"]
+    members = F.array(*(F.struct(parsed[name].alias("field"), F.regexp_extract(
+        raw, _bare(re.escape(name)), 1).alias("sent")) for name in numbers))
+    return _once(F.transform(members, text), lambda texts: F.struct(*(
+        (texts[numbers.index(name)] if name in numbers else parsed[name]).alias(name) for name in WIRE_FIELDS)))
+
 
+def parsed_body(value: Column | str) -> Column:
+    """The struct of a message body's quote members as they were sent, NULL if it is no JSON object."""
+    raw = _col(value).cast("string")
+    bare = raw.rlike(_bare("|".join(WIRE_FIELDS)))
+    return _once(decode_quote(raw), lambda parsed: F.when(
+        parsed.isNotNull() & bare, _as_sent(raw, parsed)).otherwise(parsed))
 
-def parsed_bodies(messages, *keep: str, value: str = "value"):
-    """``keep`` columns, the parsed struct (``__body``) and the body text (``__raw``), the latter
-    only where a quote field is a bare number and NULL elsewhere."""
-    raw = F.col(value).cast("string")
-    bare = F.when(raw.rlike(_bare("|".join(WIRE_FIELDS))), raw)
-    return messages.select(*keep, bare.alias("__raw"), decode_quote(raw).alias("__body"))
 
+# For the streams of the daily runs, which would build it again for every small batch.
+named_body = lru_cache(maxsize=8)(parsed_body)
 
-def quote_fields(raw: Column | str, parsed: Column | str) -> list[Column]:
-    """The eight quote columns from a parsed struct and the body text, as ``parsed_bodies`` gives them."""
-    raw, parsed = _col(raw), _col(parsed)
-    cols = []
-    for wire, name in zip(WIRE_FIELDS, QUOTE_COLUMNS):
-        field = parsed.getField(wire)
-        if name == "trade_date":
-            field = lenient_date(field)
-        else:
-            field = F.when(raw.isNull(), field).otherwise(_as_sent(field, raw, wire))
-        cols.append(field.alias(name))
-    return cols
+
+def quote_fields(parsed: Column | str) -> list[Column]:
+    """The eight quote columns from the struct that ``parsed_body`` gives."""
+    fields = {name: _col(parsed).getField(wire) for wire, name in zip(WIRE_FIELDS, QUOTE_COLUMNS)}
+    return [(lenient_date(field) if name == "trade_date" else field).alias(name)
+            for name, field in fields.items()]
 
 
 def quote_columns(value: Column | str) -> list[Column]:
     """The eight parsed quote columns of a message body, under their snake_case names.
 
     Text members keep their spaces, case and Unicode form; a member sent as a
-    bare JSON number gives its shortest decimal text.  Prefer
-    ``parsed_bodies`` + ``quote_fields`` in jobs, which parse each body once.
+    bare JSON number gives its shortest decimal text.  Prefer ``named_body`` in a
+    projection of its own + ``quote_fields`` in jobs, which parse each body once.
     """
-    raw = _col(value).cast("string")
-    return quote_fields(raw, decode_quote(raw))
+    return quote_fields(parsed_body(value))
 
 
 def is_json_object(value: Column | str) -> Column:

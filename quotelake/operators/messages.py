@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.json_codec import member_names, parsed_bodies, quote_fields
+from quotelake.functions.json_codec import member_names, named_body, quote_fields
 from quotelake.functions.prices import to_number
 from quotelake.functions.symbols import canonical_symbol
 from quotelake.functions.timeutil import utc_year_month
@@ -31,7 +31,7 @@ def parse_quotes(messages: DataFrame, *keep: str) -> DataFrame:
     an expensive expression that later columns use several times, so each
     payload is parsed once.
     """
-    return parsed_bodies(messages, *keep).select(*keep, *quote_fields("__raw", "__body"))
+    return messages.select(*keep, named_body("value").alias("__body")).select(*keep, *quote_fields("__body"))
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -115,9 +115,9 @@ def symbol_variants(parsed: DataFrame) -> DataFrame:
 
 def quarantine_reasons(messages: DataFrame) -> DataFrame:
     """Each message with its first failed check (NULL when usable) and the quote columns."""
-    parsed = parsed_bodies(messages, "partition", "offset", "timestamp").select(
-        "partition", "offset", "timestamp", F.col("__body").isNotNull().alias("__object"),
-        *quote_fields("__raw", "__body"))
+    place = ["partition", "offset", "timestamp"]
+    parsed = messages.select(*place, named_body("value").alias("__body")).select(
+        *place, F.col("__body").isNotNull().alias("__object"), *quote_fields("__body"))
     reason = (F.when(~F.col("__object"), F.lit("not_json"))
               .when(F.col("symbol").isNull() | (F.trim("symbol") == ""), F.lit("no_symbol"))
               .when(F.col("trade_date").isNull(), F.lit("bad_date"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from quotelake.functions.json_codec import member_names, quote_columns, is_json_object
-from quotelake.operators.messages import quarantine_reasons
+from quotelake.operators.messages import parse_quotes, quarantine_reasons
 
 NO_OBJECT = ['{"Index":"A"} junk', '{"Index":"A"}] junk', '{"Index":"A"}]', '{"Index":"A"}}', '{"Index":"A"},',
              '{"Index":"A"}{"Index":"B"}', '{"Index":"A"} {"Index":"B"}', '{"Index":"A"},{"Index":"B"}',
@@ -46,3 +46,10 @@ def test_dates_may_carry_a_time_of_day_and_nothing_else(spark):
     df = spark.createDataFrame([(d, f'{{"Date":"{d}"}}') for d in sent], "d string, value string")
     got = {r.d: r.trade_date for r in df.select("d", *quote_columns("value")).collect()}
     assert got == sent
+
+
+def test_the_parser_is_planned_in_little_time(spark):
+    # A daily run parses a small batch in each of its streams, so planning must not outweigh parsing.
+    messages = spark.createDataFrame([('{"Index":"A","Close":1.50}',)], "value string")
+    plan = parse_quotes(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(plan) < 20_000
