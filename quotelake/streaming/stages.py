@@ -22,8 +22,8 @@ from quotelake.operators.messages import (canonical_quotes, decode_envelope, par
                                           quarantine_reasons)
 from quotelake.operators.revisions import changed_closes, price_jumps
 from quotelake.operators.scd2 import chain
-from quotelake.sources.tables import (PipelineConfig, ensure_table, read_current_close, read_stored,
-                                      read_stored_stream, refresh, write_part)
+from quotelake.sources.tables import (PipelineConfig, ensure_table, read_current_close, read_part,
+                                      read_stored, read_stored_stream, refresh, write_part)
 from quotelake.streaming.resend import without_resends
 
 # Among one batch's rows of a symbol the newest trade date wins (NULL last), then
@@ -130,8 +130,8 @@ def batch_versions(batch: DataFrame, batch_id: int, at: dt.datetime) -> DataFram
 def batch_instant(spark: SparkSession, cfg: PipelineConfig, batch_id: int,
                   clock: Clock) -> dt.datetime:
     """The clock's instant, or that of the first attempt if a batch is retried after its write."""
-    stamped = (read_stored(spark, cfg, "close_versions").where(F.col("part") == batch_id)
-               .select(F.unix_micros("valid_from").alias("micros")).first())
+    written = read_part(spark, cfg, "close_versions", batch_id)
+    stamped = written and written.select(F.unix_micros("valid_from").alias("micros")).first()
     return from_micros(stamped["micros"]) if stamped else clock()
 
 
@@ -201,8 +201,8 @@ def track_revisions(spark: SparkSession, cfg: PipelineConfig, clock: Clock) -> S
 
 def refresh_current(spark: SparkSession, cfg: PipelineConfig, number: int) -> None:
     """Write the snapshot after one batch of the history, from the snapshot before it."""
-    versions = read_stored(spark, cfg, "close_versions").where(F.col("part") == number)
     before = read_current_close(spark, cfg, number, ["symbol", "trade_date", "close", "adj_close"])
+    versions = read_part(spark, cfg, "close_versions", number) or before.limit(0)
     snapshot = next_snapshot(before, versions)
     write_part(snapshot.select("*", F.lit(number).cast("long").alias("batch_id"),
                                F.lit(number % 2).cast("long").alias("slot")), cfg, "close_snapshots")
