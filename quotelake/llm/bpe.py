@@ -132,9 +132,11 @@ def recurring_words(docs: DataFrame, tokenizer_json: str, text: str = "text") ->
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_table.cache_clear()  # a worker may still hold the table of texts that it encoded before
         split = word_encoder(vocabulary.value).split
         for batch in batches:
-            words = Counter(chain.from_iterable(split(t) for t in batch.column(0).to_pylist() if t))
+            # One text at a time leaves Arrow's memory, not all of the batch.
+            words = Counter(chain.from_iterable(split(t.as_py()) for t in batch.column(0) if t.is_valid))
             kept = [w for w in words if len(w) <= LONGEST_WORD]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(kept, pa.string()), pa.array(map(words.__getitem__, kept), pa.int64())],
