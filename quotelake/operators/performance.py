@@ -90,9 +90,14 @@ def trend(closes: DataFrame) -> DataFrame:
     order = Window.partitionBy("symbol").orderBy("trade_date")
     year = Window.partitionBy("symbol").orderBy(F.unix_date("trade_date")).rangeBetween(-363, 0)
 
+    # Prices are added up as decimal numbers, without the error of a floating-point sum, where all of them fit.
+    exact = F.col("price").try_cast("decimal(38,18)")
+
     def average(days: int) -> F.Column:
         last = order.rowsBetween(1 - days, 0)
-        return F.when(F.count("price").over(last) == days, F.avg("price").over(last))
+        fit = F.count_if(exact.cast("double") == F.col("price")).over(last) == days
+        return F.when(F.count("price").over(last) == days, F.coalesce(
+            F.when(fit, F.try_avg(exact).over(last).cast("double")), F.avg("price").over(last)))
 
     return closes.select(
         "symbol", "trade_date", F.col("price").alias("close"), average(20).alias("ma_20"),

@@ -73,8 +73,8 @@ def index_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 INDEX_TREND_REPORT_SQL = f"""
 WITH {SQL_DAILY_CLOSES.strip()}
 SELECT symbol, trade_date, price AS close,
-       CASE WHEN count(*) OVER (w ROWS 19 PRECEDING) = 20 THEN avg(price) OVER (w ROWS 19 PRECEDING) END AS ma_20,
-       CASE WHEN count(*) OVER (w ROWS 49 PRECEDING) = 50 THEN avg(price) OVER (w ROWS 49 PRECEDING) END AS ma_50,
+       CASE WHEN count(*) OVER (w ROWS 19 PRECEDING) = 20 THEN favg(price) OVER (w ROWS 19 PRECEDING) END AS ma_20,
+       CASE WHEN count(*) OVER (w ROWS 49 PRECEDING) = 50 THEN favg(price) OVER (w ROWS 49 PRECEDING) END AS ma_50,
        max(price) OVER (w RANGE INTERVAL 363 DAYS PRECEDING) AS high_52w,
        min(price) OVER (w RANGE INTERVAL 363 DAYS PRECEDING) AS low_52w
 FROM closes WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
