@@ -66,15 +66,20 @@ def land_messages(messages: DataFrame, cfg: PipelineConfig,
     """Append topic messages, unchanged, to the raw table partitioned by UTC month.
 
     With ``resend_window``, payloads sent again within that time are left out.
+    A large batch is written as a file a core even if the topic gives it in one piece, since the
+    streams that read it, and parse every message, start a task a file.
     """
+    def store(kept: DataFrame, batch_id: int) -> None:
+        write_part(decode_envelope(kept).select("*", part(batch_id)).hint("rebalance"), cfg, "messages")
+
     def land(batch: DataFrame, batch_id: int) -> None:
         if resend_window is None:
-            write_part(decode_envelope(batch).select("*", part(batch_id)), cfg, "messages")
+            store(batch, batch_id)
             return
         batch = batch.persist()
         try:
             kept = without_resends(batch, batch_id, cfg, resend_window // dt.timedelta(microseconds=1))
-            write_part(decode_envelope(kept).select("*", part(batch_id)), cfg, "messages")
+            store(kept, batch_id)
         finally:
             batch.unpersist()
 

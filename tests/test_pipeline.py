@@ -14,6 +14,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.schemas import MESSAGE_SCHEMA
 from quotelake.sources.tables import PipelineConfig
@@ -213,3 +214,19 @@ def test_month_reparse_reads_one_partition(spark, folders):
     assert "PartitionFilters: [isnotnull(year_month" in plan and "2024-01" in plan
     assert {r.offset for r in january.collect()} == set(range(1, 7))
     assert {r.offset for r in reparse_month(spark, job.cfg, "2024-02").collect()} == set(range(7, 12))
+
+
+def test_a_large_delivery_in_one_file_lands_in_several(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    # Made-up bodies that do not compress, so that the batch is worth several tasks.
+    values = F.concat_ws("", *(F.sha2(F.concat("id", F.lit(f"/{i}")), 512) for i in range(8))).cast("binary")
+    (spark.range(20_000).coalesce(1).select(
+        F.lit(None).cast("binary").alias("key"), values.alias("value"), F.lit("quotes").alias("topic"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(T0).alias("timestamp"),
+        F.lit(0).alias("timestampType")).write.parquet(topic))
+    job = DailyRefresh(spark, PipelineConfig(root=str(tmp_path), env="large"),
+                       lambda s: read_message_folder(s, topic))
+    job.land(T0)
+    landed = job.table("messages")
+    assert landed.count() == 20_000
+    assert len(landed.inputFiles()) > 1
