@@ -20,9 +20,12 @@ equal weights this is the ordinary Jaccard similarity.)
    drawn anew for every run.  Near-duplicates that share no rarer run differ from the crowd each in
    its own way, so such a text mostly lies closer to either than they to each other, and joins them.
 
-The work is thus linear in the number of texts.  In a crowd of thousands whose similarity lies just
-below 0.8, a few links between texts may be missed.  ``exact=True`` compares all texts that share a rare
-run, whose number can grow with the square of the crowd, and finds them all.
+6. Texts that still meet others outside their class are compared with all of those that share one of
+   their rarest runs, so that no link of a crowd is missed.
+
+Steps 1 to 5 are linear in the number of texts.  Step 6 grows with the square of what they leave apart:
+few texts of most crowds, but many of one whose similarity lies just below 0.8.  ``exact=False`` leaves
+it out and may miss a few links there.
 
 Equal texts are one text throughout: a group of copies costs one signature in the buckets.
 Texts without words (null and empty ones too) count as equal to each other.
@@ -313,9 +316,13 @@ def text_classes(docs: DataFrame, exact: bool) -> DataFrame:
         ["text_key"]), band_pairs())
     links = links.union(new_links(closer, classes, bags))
     classes = joined(links)
-    mixed = stored(unsettled(members, classes).select("text_key", "class").distinct(), "mixed")
-    if not mixed.isEmpty():
-        classes = joined(links.union(remaining_links(mixed, bags, exact)))
+    # What a few comparisons a text have joined need not be compared pair by pair.
+    for all_pairs in (False, True) if exact else (False,):
+        mixed = stored(unsettled(members, classes).select("text_key", "class").distinct(), "mixed")
+        if mixed.isEmpty():
+            break
+        links = links.union(remaining_links(mixed, bags, all_pairs))
+        classes = joined(links)
     return classes.withColumnRenamed("text_key", "node")
 
 
@@ -330,7 +337,7 @@ def class_names(docs: DataFrame, exact: bool = False) -> DataFrame:
         "key", F.col("first.id").alias("class_id"), F.col("first.key").alias("first_key"))
 
 
-def near_duplicates(docs: DataFrame, exact: bool = False) -> DataFrame:
+def near_duplicates(docs: DataFrame, exact: bool = True) -> DataFrame:
     """One row (doc_id, class_id) per document; equal class ids mark near-duplicates."""
     return (docs.select("doc_id", text_key().alias("key"))
             .join(class_names(docs.select("doc_id", "text"), exact), "key").select("doc_id", "class_id"))

@@ -102,11 +102,11 @@ def test_close_pairs_are_found_among_thousands_of_looser_copies(spark):
 
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)],
                                  "doc_id long, text string")
-    got = {r.doc_id: r.class_id for r in near.near_duplicates(docs, exact=True).collect()}
+    got = {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()}
     assert got == dict(enumerate(expected.tolist()))
 
     # Without the exact step, hardly a link is missed, and no false one is made.
-    fast = {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()}
+    fast = {r.doc_id: r.class_id for r in near.near_duplicates(docs, exact=False).collect()}
     a, b = np.nonzero(np.triu(linked, 1))
     assert np.mean([fast[i] == fast[j] for i, j in zip(a, b)]) >= 0.95
     assert all(expected[i] == expected[c] for i, c in fast.items())
