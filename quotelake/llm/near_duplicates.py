@@ -326,7 +326,7 @@ def text_classes(docs: DataFrame, exact: bool) -> DataFrame:
     return classes.withColumnRenamed("text_key", "node")
 
 
-def class_names(docs: DataFrame, exact: bool = False) -> DataFrame:
+def class_names(docs: DataFrame, exact: bool = True) -> DataFrame:
     """(key, class_id, first_key) per distinct text: the smallest doc_id of its class, and the
     key of the text that has it."""
     ids = docs.groupBy(text_key().alias("key")).agg(F.min("doc_id").alias("id"))
