@@ -136,6 +136,29 @@ def test_restart_resumes_and_reset_replays_as_one_batch(spark, folders):
     assert all(cur and start == at and end is None for _, _, _, cur, start, end in replayed)
 
 
+def test_checkpoints_on_a_local_disk_are_written_as_plain_files(spark, folders):
+    setting = "spark.sql.streaming.checkpointFileManagerClass"
+    spark.conf.unset(setting)
+    _job(spark, *folders, "plain")
+    assert spark.conf.get(setting).endswith(".FileSystemBasedCheckpointFileManager")
+
+
+def test_a_run_is_marked_finished_without_a_spark_job(spark, folders):
+    topic, env_root = folders
+    job = _job(spark, topic, env_root, "marked")
+    for run in range(2):
+        job.log.landed(T0)
+        assert not _job(spark, topic, env_root, "marked").log.finished
+        spark.sparkContext.setJobGroup("finish", "")
+        job.log.finish()
+        spark.sparkContext.setJobGroup("other", "")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("finish")
+        assert _job(spark, topic, env_root, "marked").log.finished
+    job.log.landed(T1)  # in the slot of the first run
+    log = _job(spark, topic, env_root, "marked").log
+    assert (log.number, log.at, log.finished) == (3, T1, False)
+
+
 def test_quotes_of_an_interrupted_run_get_its_close(spark, folders):
     topic, env_root = folders
     job = _job(spark, topic, env_root, "interrupted")
