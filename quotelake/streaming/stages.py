@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from quotelake.sources.tables import (PipelineConfig, ensure_table, read_current
                                       read_stored, read_stored_stream, refresh, write_part)
 from quotelake.streaming.resend import without_resends
 
+SNAPSHOT_ROW = ["symbol", "trade_date", "close", "adj_close"]
 # Among one batch's rows of a symbol the newest trade date wins (NULL last), then
 # the latest delivery.
 WINNER_ORDER = ["trade_date", "timestamp", "partition", "offset"]
@@ -47,6 +49,14 @@ def _drain(stream: DataFrame, checkpoint: str, name: str,
             .queryName(name).trigger(availableNow=True).start())
 
 
+def together(*steps: Callable[[], object]) -> list:
+    """Results of steps that do not need each other, run side by side: a small batch leaves most cores
+    idle.  All have ended when this returns or raises."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        running = [pool.submit(step) for step in steps]
+    return [step.result() for step in running]
+
+
 def consume(spark: SparkSession, cfg: PipelineConfig, name: str, source: str,
             handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
     """Hand the rows that were written to a stored table since the last call to ``handle``, with
@@ -161,17 +171,25 @@ def track_history(spark: SparkSession, cfg: PipelineConfig, clock: Clock, source
         ensure_table(spark, cfg, "price_alerts")
 
     def track(batch: DataFrame, number: int) -> None:
-        at = batch_instant(spark, cfg, number, clock)
+        at, before = together(lambda: batch_instant(spark, cfg, number, clock),
+                              lambda: read_current_close(spark, cfg, number, SNAPSHOT_ROW))
         rows = (parse_quotes(batch, *WINNER_ORDER[1:]) if source == "messages" else batch).select(
             *WINNER_ORDER[1:], "symbol", "trade_date", "close", "adj_close")
-        write_part(batch_versions(rows, number, at).select("*", part(number)), cfg, "close_versions")
-        refresh(spark, cfg, "close_versions", number)
+        versions = batch_versions(rows, number, at).persist()
+
+        def store(name: str, found: DataFrame) -> None:
+            write_part(found.select("*", part(number)), cfg, name)
+            refresh(spark, cfg, name, number)
+
+        steps = [lambda: store("close_versions", versions),
+                 lambda: refresh_current(spark, cfg, number, before, versions)]
         if alert_percent is not None:
-            known = read_current_close(spark, cfg, number, ["symbol", "trade_date", "close"])
-            alerts = price_jumps(rows, known, alert_percent).select("*", ts_lit(at).alias("run_at"))
-            write_part(alerts.select("*", part(number)), cfg, "price_alerts")
-            refresh(spark, cfg, "price_alerts", number)
-        refresh_current(spark, cfg, number)
+            alerts = price_jumps(rows, before.drop("adj_close"), alert_percent).select("*", ts_lit(at).alias("run_at"))
+            steps.append(lambda: store("price_alerts", alerts))
+        try:
+            together(*steps)
+        finally:
+            versions.unpersist()
 
     return consume(spark, cfg, "history", source, track)
 
@@ -204,10 +222,9 @@ def track_revisions(spark: SparkSession, cfg: PipelineConfig, clock: Clock) -> S
     return consume(spark, cfg, "revisions", "messages", revise)
 
 
-def refresh_current(spark: SparkSession, cfg: PipelineConfig, number: int) -> None:
+def refresh_current(spark: SparkSession, cfg: PipelineConfig, number: int, before: DataFrame,
+                    versions: DataFrame) -> None:
     """Write the snapshot after one batch of the history, from the snapshot before it."""
-    before = read_current_close(spark, cfg, number, ["symbol", "trade_date", "close", "adj_close"])
-    versions = read_part(spark, cfg, "close_versions", number) or before.limit(0)
     # Merged, since every batch would otherwise add its files to those of the snapshot before.
     snapshot = next_snapshot(before, versions).hint("rebalance")
     write_part(snapshot.select("*", F.lit(number).cast("long").alias("batch_id"),
@@ -227,8 +244,13 @@ def enrich_quotes(spark: SparkSession, cfg: PipelineConfig) -> StreamingQuery:
 
     It runs after that run's snapshot refresh; rows written earlier keep the close of their own run.
     """
+    # Found while the stream starts.
+    pool = ThreadPoolExecutor(max_workers=1)
+    latest = pool.submit(read_current_close, spark, cfg)
+    pool.shutdown(wait=False)
+
     def attach(batch: DataFrame, number: int) -> None:
-        enriched = enrich(batch, read_current_close(spark, cfg),
+        enriched = enrich(batch, latest.result(),
                           ["partition", "offset", "symbol", "trade_date", "close", "adj_close"])
         write_part(enriched.select("*", part(number)), cfg, "enriched_quotes")
         refresh(spark, cfg, "enriched_quotes", number)
