@@ -228,7 +228,8 @@ def similar_pairs(pairs: DataFrame, bags: DataFrame) -> DataFrame:
 
 
 def rare_runs(texts: DataFrame, bags: DataFrame) -> DataFrame:
-    """The rarest runs of each text (text_key, class), as far as other classes have them too.
+    """The rarest runs of each of the texts (text_key, class), as far as other classes have them too,
+    with the weight of the text's runs ``before`` it in the order of all runs.
 
     Near-duplicates have at least 0.8 of either text's weight in common.  In any order of all
     runs, the first common one thus comes before the last 0.8 of both texts' weight.
@@ -237,11 +238,9 @@ def rare_runs(texts: DataFrame, bags: DataFrame) -> DataFrame:
         "text_key", "class", F.explode(F.arrays_zip("bag.runs", "bag.counts")).alias("run"))
         .select("text_key", "class", F.col("run.runs").alias("run"),
                 F.col("run.counts").alias("weight")), "runs")
-    # In the largest class of a run's texts nothing has to be compared with each other.
-    spread = (runs.groupBy("run", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("run")
-              .agg(F.sum("n").alias("n_texts"), F.max(F.struct("n", "class")).alias("main"))
-              .where("n_texts > 1").select("run", "n_texts", F.col("main.class").alias("main"),
-                                           (F.col("n_texts") - F.col("main.n")).alias("n_others")))
+    spread = (runs.groupBy("run").agg(F.count(F.lit(1)).alias("n_texts"), F.min("class").alias("low"),
+                                      F.max("class").alias("high"))
+              .where("n_texts > 1").select("run", "n_texts", (F.col("low") != F.col("high")).alias("mixed")))
     text = Window.partitionBy("text_key")
     before = text.orderBy(F.coalesce("n_texts", F.lit(1)), "run").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -251,35 +250,44 @@ def rare_runs(texts: DataFrame, bags: DataFrame) -> DataFrame:
         F.sum("weight").over(text).alias("total"), F.count("run").over(text).alias("n_runs"),
         F.sum(F.when(own, F.col("weight")).otherwise(0)).over(text).alias("own_weight"),
         F.count_if(~own).over(text).alias("n_common"))
-        .where(F.col("before") <= (1 - SIMILAR + 1e-9) * F.col("total")).where("n_others > 0")
-        .drop("before", "weight"), "rare-runs")
+        .where(F.col("before") <= (1 - SIMILAR + 1e-9) * F.col("total")).where("mixed")
+        .drop("class", "mixed", "weight"), "rare-runs")
 
 
-def remaining_links(texts: DataFrame, bags: DataFrame, exact: bool) -> DataFrame:
-    """Links (a, b) between texts (text_key, class) of different classes.
+def remaining_links(texts: DataFrame, rare: DataFrame, bags: DataFrame, exact: bool) -> DataFrame:
+    """Links (a, b) between texts (text_key, class) of different classes, by their ``rare_runs``.
 
     Each rare run of a text gives at most FEW_TEXTS + HUBS pairs, however many texts have it;
     with ``exact``, one for every text that has it.
     """
-    rare = rare_runs(texts, bags)
+    placed = rare.join(texts, "text_key")
+    # In the largest class of a run's texts nothing has to be compared with each other.
+    spread = (placed.groupBy("run", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("run")
+              .agg(F.sum("n").alias("n_placed"), F.max(F.struct("n", "class")).alias("main"))
+              .select("run", F.col("main.class").alias("main"),
+                      (F.col("n_placed") - F.col("main.n")).alias("n_others")).where("n_others > 0"))
+    rare = stored(placed.join(spread, "run"), "placed-runs")
     few = F.lit(True) if exact else F.col("n_texts") <= FEW_TEXTS
 
-    def shared_share(x: str, y: str) -> Column:
-        """At most this share of x's weight lies in runs that y has, too."""
-        missing = F.greatest(F.col(f"{x}.own_weight"), F.col(f"{x}.n_runs") - F.col(f"{y}.n_common"))
-        return 1 - missing / F.col(f"{x}.total")
+    def can_be_similar(apart: str) -> Column:
+        """Whether a run's texts a and b can be, if neither has the weight ``apart`` of the other."""
+        def shared_share(x: str, y: str) -> Column:
+            """At most this share of x's weight lies in runs that y has, too."""
+            missing = F.greatest(F.col(f"{x}.{apart}"), F.col(f"{x}.n_runs") - F.col(f"{y}.n_common"))
+            return 1 - missing / F.col(f"{x}.total")
+
+        # With shares p and q in common, the similarity is at most 1 / (1/p + 1/q - 1).
+        return ((F.col("a.run") == F.col("b.run")) & (F.col("a.class") != F.col("b.class"))
+                & (1 / shared_share("a", "b") + 1 / shared_share("b", "a") <= 1 + 1 / SIMILAR + 1e-9))
 
-    # With shares p and q in common, the similarity is at most 1 / (1/p + 1/q - 1).
-    can_be_similar = ((F.col("a.run") == F.col("b.run")) & (F.col("a.class") != F.col("b.class"))
-                      & (1 / shared_share("a", "b") + 1 / shared_share("b", "a")
-                         <= 1 + 1 / SIMILAR + 1e-9))
     # A run of many classes is dealt to several tasks.
     salts = F.ceil(F.col("n_others") / SALTED_TEXTS)
     a = rare.where(few & (F.col("class") != F.col("main"))).withColumn(
         "salt", F.pmod(F.xxhash64("text_key"), salts)).alias("a")
     b = rare.where(few).withColumn(
         "salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))).alias("b")
-    pairs = a.join(b, can_be_similar & (F.col("a.salt") == F.col("b.salt"))
+    # It suffices to find a pair by the first run in common, before which the two share nothing.
+    pairs = a.join(b, can_be_similar("before") & (F.col("a.salt") == F.col("b.salt"))
                    & ((F.col("b.class") == F.col("b.main")) | (F.col("a.text_key") < F.col("b.text_key")))
                    ).select("a.text_key", F.col("b.text_key").alias("other"))
     if not exact:
@@ -289,7 +297,8 @@ def remaining_links(texts: DataFrame, bags: DataFrame, exact: bool) -> DataFrame
         hubs = rare.where(~few).groupBy("run", F.pmod(draw, F.lit(HUBS))).agg(F.min_by(
             F.struct("text_key", "class", "own_weight", "total", "n_runs", "n_common"),
             F.struct(own_share, draw)).alias("hub")).select("run", "hub.*")
-        pairs = pairs.union(rare.where(~few).alias("a").join(hubs.alias("b"), can_be_similar).select(
+        pairs = pairs.union(rare.where(~few).alias("a").join(
+            hubs.alias("b"), can_be_similar("own_weight")).select(
             "a.text_key", F.col("b.text_key").alias("other")))
     return similar_pairs(pairs, bags)
 
@@ -302,27 +311,31 @@ def text_classes(docs: DataFrame, exact: bool) -> DataFrame:
     bags = stored(keyed_rows(docs).join(small_side(texts), ["text_key", "row"]).dropDuplicates(["text_key"])
                   .select("text_key", word_bag("text").alias("bag")), "bags")
 
-    def joined(links: DataFrame) -> DataFrame:
-        found = connected(links)
-        return stored(texts.join(found, F.col("text_key") == F.col("node"), "left").select(
-            "text_key", F.coalesce("class", "text_key").alias("class")), "classes")
+    def joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+        """The classes after those that the links (a, b) connect have become one."""
+        a, b = (classes.select(F.col("text_key").alias(end), F.col("class").alias(f"class_{end}")) for end in "ab")
+        found = connected(links.join(a, "a").join(b, "b").select(
+            F.col("class_a").alias("a"), F.col("class_b").alias("b"))).toDF("class", "joined")
+        return stored(classes.join(found, "class", "left").select(
+            "text_key", F.coalesce("joined", "class").alias("class")), "classes")
 
-    links = new_links(members, texts.select("text_key", F.col("text_key").alias("class")), bags)
-    classes = joined(links)
+    classes = texts.select("text_key", F.col("text_key").alias("class"))
+    classes = joined(classes, new_links(members, classes, bags))
     # Texts that merely have a passage in common also meet in a bucket, and may hide a link
     # between two of its other texts.  They rarely agree in two bands; near-duplicates do.
     open_texts = stored(unsettled(members, classes).select("text_key", "row").distinct(), "open")
     closer = shared_buckets(sketches.join(open_texts, ["text_key", "row"]).dropDuplicates(
         ["text_key"]), band_pairs())
-    links = links.union(new_links(closer, classes, bags))
-    classes = joined(links)
+    classes = joined(classes, new_links(closer, classes, bags))
     # What a few comparisons a text have joined need not be compared pair by pair.
+    rare = None
     for all_pairs in (False, True) if exact else (False,):
         mixed = stored(unsettled(members, classes).select("text_key", "class").distinct(), "mixed")
         if mixed.isEmpty():
             break
-        links = links.union(remaining_links(mixed, bags, all_pairs))
-        classes = joined(links)
+        if rare is None:  # the texts of a later pass are some of the first one's
+            rare = rare_runs(mixed, bags)
+        classes = joined(classes, remaining_links(mixed, rare, bags, all_pairs))
     return classes.withColumnRenamed("text_key", "node")
 
 

@@ -112,6 +112,28 @@ def test_close_pairs_are_found_among_thousands_of_looser_copies(spark):
     assert all(expected[i] == expected[c] for i, c in fast.items())
 
 
+def test_texts_are_compared_only_if_they_can_be_similar_from_their_first_common_run(spark, monkeypatch):
+    # Texts as numbered runs.  A and B have 85 of 100 in common, too few; the runs in which they differ
+    # are no one's own, since C and D have them too.  F is A without five runs.
+    common = [*range(101, 186)]
+    runs = {"A": [*range(1, 16), *common], "B": [*range(16, 31), *common], "C": [*range(1, 16), *range(201, 286)],
+            "D": [*range(16, 31), *range(301, 386)], "E": [*common, *range(401, 461)],
+            "F": [*range(1, 16), *common[:80]]}
+    bags = spark.createDataFrame([(name.encode(), (r, [1] * len(r))) for name, r in runs.items()],
+                                 near.StructType().add("text_key", "binary").add("bag", near.BAG_TYPE))
+    texts = bags.select("text_key", near.F.col("text_key").alias("class"))
+    compared, compare = [], near.similar_pairs
+
+    def noted(pairs, bags):
+        compared.append({frozenset(bytes(key).decode() for key in row) for row in pairs.collect()})
+        return compare(pairs, bags)
+
+    monkeypatch.setattr(near, "similar_pairs", noted)
+    links = near.remaining_links(texts, near.rare_runs(texts, bags), bags, exact=True)
+    assert [(bytes(r.a), bytes(r.b)) for r in links.collect()] == [(b"A", b"F")]
+    assert compared == [{frozenset("AF")}]
+
+
 def test_benchmark_items_match_brute_force(spark):
     rng = random.Random(4)
     items = [[rng.choice(WORDS) for _ in range(n)] for n in (5, 9, 20, 40, 150, 400)]
