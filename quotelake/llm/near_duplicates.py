@@ -21,7 +21,8 @@ equal weights this is the ordinary Jaccard similarity.)
    its own way, so such a text mostly lies closer to either than they to each other, and joins them.
 
 6. Texts that still meet others outside their class are compared with all of those that share one of
-   their rarest runs, so that no link of a crowd is missed.
+   their rarest runs, so that no link of a crowd is missed.  Pairs that differ too much in the runs
+   before the first common one are left out.
 
 Steps 1 to 5 are linear in the number of texts.  Step 6 grows with the square of what they leave apart:
 few texts of most crowds, but many of one whose similarity lies just below 0.8.  ``exact=False`` leaves
