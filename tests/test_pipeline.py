@@ -253,3 +253,12 @@ def test_a_large_delivery_in_one_file_lands_in_several(spark, tmp_path):
     landed = job.table("messages")
     assert landed.count() == 20_000
     assert len(landed.inputFiles()) > 1
+
+
+def test_small_run_writes_one_file_of_versions(spark, folders):
+    topic, env_root = folders
+    job = _job(spark, topic, env_root, "fewfiles")
+    _deliver(spark, topic, 0)
+    job.run(T0)
+    written = job.table("close_versions").select("symbol", "_metadata.file_path").collect()
+    assert len(written) > 1 and len({row["file_path"] for row in written}) == 1
