@@ -22,12 +22,11 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from quotelake.llm.tables import read_table, stored
 
@@ -51,7 +50,7 @@ class WordEncoder:
     """Splits texts into words and encodes them, with the help of a table of known words."""
 
     def __init__(self, tokenizer_json: str):
-        special = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
+        special = added_tokens(json.loads(tokenizer_json))
         ranks = {p: i for i, p in enumerate(piece_table(tokenizer_json))
                  if i not in special.values()}
         # Faster on single words than the library that wrote the vocabulary file, same ids.
@@ -105,19 +104,24 @@ def word_table(tokenizer_json: str, known: bytes) -> WordTable:
     return WordTable(word_encoder(tokenizer_json), known)
 
 
+def added_tokens(vocabulary: dict) -> dict[str, int]:
+    return {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
+
+
 @lru_cache(maxsize=1)
 def piece_table(tokenizer_json: str) -> list[bytes]:
     """The bytes of every id.  Byte-level vocabularies write each byte as one printable
-    character: printable Latin-1 bytes as themselves, the others as U+0100 onwards, in order."""
-    from tokenizers import Tokenizer
-
+    character: printable Latin-1 bytes as themselves, the others as U+0100 onwards, in order.
+    They are read from the file itself: a tokenizer built from it would stay in every worker's memory."""
     kept = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in set(kept)]
     byte_of = {chr(b): b for b in kept} | {chr(256 + i): b for i, b in enumerate(others)}
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    return [bytes(map(byte_of.__getitem__, p)) if all(c in byte_of for c in p) else p.encode()
-            for p in pieces]
+    vocabulary = json.loads(tokenizer_json)
+    ids = vocabulary["model"]["vocab"] | added_tokens(vocabulary)
+    pieces = [b""] * (max(ids.values()) + 1)
+    for p, i in ids.items():
+        pieces[i] = bytes(map(byte_of.__getitem__, p)) if all(c in byte_of for c in p) else p.encode()
+    return pieces
 
 
 def read_vocabulary(tokenizer_dir: str | None = None, name: str = VOCABULARY) -> str:
@@ -169,23 +173,33 @@ def most_frequent(words: DataFrame, max_bytes: int = TABLE_BYTES) -> bytes:
         least = row["class"]
     rows = words.where(frequency >= F.lit(least)).select("word", "ids").toArrow()
     stream = pa.BufferOutputStream()
-    with pa.ipc.new_stream(stream, rows.schema) as writer:
+    # Workers keep the stream beside the table that they make of it.
+    with pa.ipc.new_stream(stream, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_table(rows)
     return stream.getvalue().to_pybytes()
 
 
+def decode_ids(packed: bytes, pieces: list[bytes]) -> str:
+    """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(map(pieces.__getitem__, np.frombuffer(packed, dtype="<u4").tolist())).decode("utf-8", "replace")
+
+
 def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text",
-                 ids: str = "token_ids") -> DataFrame:
+                 ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """All columns of ``docs`` with the packed ids of ``text`` in column ``ids``.
 
-    A column already named ``ids`` is replaced.  Rows are kept one for one.  The call itself reads all
+    With ``decoded``, a column of that name has the text that the ids decode to.  This takes half the
+    Python workers, and their memory, of a ``decoder`` after the encoding.
+    Columns that already have these names are replaced.  Rows are kept one for one.  The call itself reads all
     texts once, to build the table of words; the result reads them again.
     """
     context = docs.sparkSession.sparkContext
     known = context.broadcast(most_frequent(stored(recurring_words(docs, tokenizer_json, text), "words")))
     vocabulary = context.broadcast(tokenizer_json)
-    kept = docs.select([c for c in docs.columns if c != ids])
+    kept = docs.select([c for c in docs.columns if c not in (ids, decoded)])
     at = kept.columns.index(text)
+    added = StructType([StructField(ids, BinaryType()), *([StructField(decoded, StringType())] if decoded else [])])
+    names = [*kept.columns, *added.names]
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(vocabulary.value, known.value)
@@ -193,34 +207,33 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text",
             for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(i, TEXTS_AT_ONCE)
                 packed = [table.encode(t or "") for t in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(packed, pa.binary())],
-                                                 [*part.schema.names, ids])
+                found = [pa.array(packed, pa.binary())]
+                if decoded:
+                    pieces = piece_table(vocabulary.value)
+                    found.append(pa.array((decode_ids(p, pieces) for p in packed), pa.string()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *found], names)
 
-    return kept.mapInArrow(encode, StructType([*kept.schema.fields,
-                                               StructField(ids, BinaryType())]))
+    return kept.mapInArrow(encode, StructType([*kept.schema.fields, *added]))
 
 
 def decoder(spark: SparkSession, tokenizer_json: str) -> Callable:
     """A column function from packed ids to text; bytes that are no UTF-8 become U+FFFD."""
     vocabulary = spark.sparkContext.broadcast(tokenizer_json)
 
-    @F.pandas_udf("string")
-    def decode(packed: pd.Series) -> pd.Series:
-        piece = piece_table(vocabulary.value).__getitem__
-        return pd.Series([b"".join(map(piece, np.frombuffer(x or b"", dtype="<u4").tolist()))
-                          .decode("utf-8", "replace") for x in packed])
+    @F.arrow_udf("string")
+    def decode(packed: pa.Array) -> pa.Array:
+        pieces = piece_table(vocabulary.value)
+        return pa.array((decode_ids(x.as_py() or b"", pieces) for x in packed), pa.string())
 
     return decode
 
 
 def token_digests(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Per document: its number of tokens and digests of the ids and of the decoded text."""
-    decode = decoder(docs.sparkSession, tokenizer_json)
-    return (encode_texts(docs.select("doc_id", "text"), tokenizer_json)
-            .select("doc_id", "token_ids")
+    return (encode_texts(docs.select("doc_id", "text"), tokenizer_json, decoded="decoded")
             .select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                     F.sha2("token_ids", 256).alias("ids_sha256"),
-                    F.sha2(decode("token_ids").cast("binary"), 256).alias("decoded_sha256")))
+                    F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """BPE against the tokenizers library, and the law of jump consistent hashing."""
 
 import hashlib
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -44,6 +46,25 @@ def test_the_word_table_is_bounded_and_changes_no_ids(spark, monkeypatch):
     assert bpe.encode_texts(docs, vocabulary).collect() == expected
 
 
+def test_workers_load_neither_pandas_nor_the_tokenizers_library():
+    # A process of its own, as a Python worker is; either library would take a third of its memory.
+    code = ("import sys; from quotelake.llm import bpe; v = bpe.read_vocabulary(); "
+            "assert bpe.word_encoder(v).merge('the'); assert len(bpe.piece_table(v)) > 256; "
+            "sys.exit(str({'pandas', 'tokenizers'} & set(sys.modules)))")
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True)
+    assert done.stderr.strip() == "set()"
+
+
+def test_encoding_also_decodes_in_the_same_pass(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    vocabulary = bpe.read_vocabulary()
+    both = bpe.encode_texts(docs, vocabulary, decoded="decoded")
+    rows = both.select("text", "decoded", bpe.decoder(spark, vocabulary)("token_ids").alias("later")).collect()
+    assert len(rows) == len(TEXTS) and all((r.text or "") == r.decoded == r.later for r in rows)
+    plan = bpe.token_digests(docs, vocabulary)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
 def test_no_documents_give_no_tokens(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.token_digests(docs, bpe.read_vocabulary()).count() == 0
